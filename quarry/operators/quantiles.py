@@ -46,7 +46,7 @@ def order_statistics(values: DataFrame, by: Sequence[str], value: str, probs: Ma
         ).alias("t"),
     ).select(*by, "n", "t.q", "t.h")
     ends = wanted.select(
-        *by, "n", "q", "h", F.explode(F.array_distinct(F.array(F.floor("h"), F.ceil("h")))).cast("long").alias("_rank")
+        *by, "n", "q", "h", F.explode(F.array_distinct(F.array(F.floor("h").cast("long"), F.ceil("h").cast("long")))).alias("_rank")
     )
     picked = _null_safe_join(ranked, ends, by, extra=["_rank"])
     interp = picked.groupBy(*by, "n", "q", "h").agg(
