@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import positions
+from quarry.session import checkpoint_dir
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -30,8 +31,13 @@ def order_statistics(values: DataFrame, by: Sequence[str], value: str, probs: Ma
     For probability p and n values, the quantile sits at zero-based rank h = p * (n - 1) and equals
     v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]), as NumPy's default and SQL's
     ``quantile_cont`` define it. ``values`` must hold only non-NULL, non-NaN values.
+
+    The values are checkpointed once (to the session's checkpoint folder), because ranking reads
+    them three times: to sample range bounds, to shuffle them, and to count each group.
     """
-    ranked = positions(values.select(*by, value), by, [value], name="_rank")
+    checkpoint_dir(values.sparkSession)
+    values = values.select(*by, value).checkpoint(eager=True)
+    ranked = positions(values, by, [value], name="_rank")
     counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     wanted = counts.select(
         *by,

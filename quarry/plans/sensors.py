@@ -27,6 +27,7 @@ from quarry.operators.asof import AsOfSource, asof_join, next_time
 from quarry.operators.relational import drop_incomplete
 from quarry.session import work_path
 from quarry.sources import read_table, require_paths
+from quarry.sources.tables import spread
 
 SENSOR_TABLES = {
     "vibration_ab": "date_ab",
@@ -270,7 +271,7 @@ def _done(spark: SparkSession, path: str) -> bool:
 def write_consolidated(spark: SparkSession, sources: Mapping[str, str], dest: str) -> DataFrame:
     """Consolidate the four source tables (paths by table name) and write ``dest``, overwriting."""
     require_paths(spark, [sources[n] for n in SENSOR_TABLES])
-    read = {n: spark.read.parquet(sources[n]) for n in SENSOR_TABLES}
+    read = {n: spread(spark.read.parquet(sources[n])) for n in SENSOR_TABLES}
     consolidate(read["vibration_ab"], read["vibration_c"], read["vibration_d"], read["programme_modes"]).write.mode(
         "overwrite"
     ).parquet(dest)

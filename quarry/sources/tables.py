@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class MissingSourceError(FileNotFoundError):
@@ -29,9 +30,53 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, columns: Iterable[str] | None = None) -> DataFrame:
-    """Read ``<root>/<name>.parquet``; selecting ``columns`` up front keeps the scan pruned."""
+ROW_GROUP_BYTES = 128 * 1024 * 1024  # parquet writers' usual row-group size
+
+
+def scan_tasks(df: DataFrame, row_group_bytes: int = ROW_GROUP_BYTES) -> int:
+    """Upper bound of the tasks that read rows in a file scan: parquet splits at row groups, so a
+    file yields about ceil(size / row-group size) non-empty splits, however many splits Spark plans."""
+    spark = df.sparkSession
+    files = df.inputFiles()
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for f in files:
+        path = jvm.org.apache.hadoop.fs.Path(f)
+        size = path.getFileSystem(conf).getFileStatus(path).getLen()
+        total += max(1, -(-size // row_group_bytes))
+    return total
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread an under-split input over at least ``min_partitions`` tasks (default: the cluster's
+    default parallelism).
+
+    A parquet file is read by as many tasks as it has row groups, so a small file with one row
+    group is scanned by one task and everything before the first shuffle would run serially.
+    Inputs of many files pass through unchanged (only small inputs are listed in detail). Rows
+    are hashed on their position in the scan, which is deterministic, so a retried task sends
+    every row to the same place again.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if len(df.inputFiles()) >= target or scan_tasks(df) >= target:
+        return df
+    return df.repartition(target, F.monotonically_increasing_id())
+
+
+def read_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    columns: Iterable[str] | None = None,
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Read ``<root>/<name>.parquet``; selecting ``columns`` up front keeps the scan pruned.
+
+    Inputs with fewer splits than the cluster's parallelism are spread (see ``spread``).
+    """
     path = table_path(root, name)
     require_paths(spark, [path])
     df = spark.read.parquet(path)
-    return df.select(*columns) if columns is not None else df
+    df = df.select(*columns) if columns is not None else df
+    return spread(df, min_partitions)
