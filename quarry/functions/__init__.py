@@ -5,6 +5,8 @@ from quarry.functions.codes import band_score, binarize, bucket_label, category_
 from quarry.functions.text import (
     field_at,
     join_names,
+    rewrite_link,
+    search_url,
     rstrip_space,
     squash_space,
     strip_brackets,
@@ -32,6 +34,8 @@ __all__ = [
     "parse_time_text",
     "prefix",
     "ratio",
+    "rewrite_link",
+    "search_url",
     "rstrip_space",
     "softmax",
     "squash_space",

@@ -101,3 +101,39 @@ def test_keyword_sentences_brute_force(spark, data_dir):
         if hits:
             want[r.doc_id] = (len(hits), " ".join(hits))
     assert got == want
+
+
+def test_live_pagination_stops_at_first_empty_page(spark):
+    # Made-up search pages served by a test fetcher: 2, 1, 0 and 4 links.
+    counts = {1: 2, 2: 1, 3: 0, 4: 4}
+
+    def factory():
+        def fetch(url):
+            page = int(url.rsplit("&page=", 1)[1]) if "&page=" in url else 1
+            links = "".join(f'<a href="/articles/s{page}-{i}">x</a>' for i in range(counts.get(page, 0)))
+            return 200, f"<html><body>{links}</body></html>"
+
+        return fetch
+
+    searches = spark.createDataFrame([("https://example.org/search?q=a",)], "search_url string")
+    got = articles.paginate_live(searches, articles.SITE_TWO, factory, max_pages=10)
+    assert sorted(r.page_no for r in got.collect()) == [1, 2]
+
+
+def test_url_functions(spark):
+    from quarry.functions import rewrite_link, search_url
+
+    df = spark.createDataFrame([("/doi/full/1", "lung cancer", 2016, 2017, 3)], "h string, t string, a int, b int, p int")
+    r = df.select(
+        rewrite_link("h", "https://x.example", "/full/", "/abs/").alias("link"),
+        search_url("https://x.example/search?q={term}&from={first}&to={last}", "t", "a", "b", "p").alias("url"),
+    ).first()
+    assert r.link == "https://x.example/doi/abs/1"
+    assert r.url == "https://x.example/search?q=lung+cancer&from=2016&to=2017&page=3"
+
+
+def test_list_files(spark, data_dir):
+    from quarry.sources.files import list_files
+
+    got = list_files(spark, f"{data_dir}/sf0.001", "*.parquet").collect()
+    assert any(r.path.endswith("hospital_stays.parquet") for r in got) and all(r.length > 0 for r in got)
