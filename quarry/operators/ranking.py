@@ -37,16 +37,23 @@ def positions(
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
+        .withColumn("_group", F.struct(*[F.col(c) for c in by]))
     )
     # Inside a partition the rows of one group are contiguous, so min(_mid) marks the group's first
     # row there and _mid - first is the local position; both are unaffected by the order of ties.
-    starts = tagged.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
-    before = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = starts.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    renamed = offsets.select(F.col("_pid").alias("_o_pid"), *[F.col(c).alias(f"_o_{c}") for c in by], "_first", "_offset")
-    cond = [F.col("_pid") == F.col("_o_pid")] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
+    # The table has at most (partitions + groups) rows.
+    starts = tagged.groupBy("_pid", "_group").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
+    before = Window.partitionBy("_group").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = starts.select(
+        F.col("_pid").alias("_o_pid"),
+        F.col("_group").alias("_o_group"),
+        "_first",
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
+    )
+    # Struct equality treats NULL fields as equal, so groups with NULL keys match too.
+    cond = (F.col("_pid") == F.col("_o_pid")) & (F.col("_group") == F.col("_o_group"))
     return (
-        tagged.join(renamed, cond, "inner")
+        tagged.join(offsets, cond, "inner")
         .withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first")).cast("long"))
-        .drop("_pid", "_mid", "_first", "_offset", "_o_pid", *[f"_o_{c}" for c in by])
+        .drop("_pid", "_mid", "_group", "_first", "_offset", "_o_pid", "_o_group")
     )

@@ -85,6 +85,14 @@ def box_stats(values: DataFrame, k: float = 1.5) -> DataFrame:
     return fences.join(per, GROUP, "inner").select(*GROUP, "n", "q1", "median", "q3", "low_whisker", "high_whisker", "beyond")
 
 
+def daily_quartiles(values: DataFrame) -> DataFrame:
+    """n, q1, median and q3 per machine, channel and day of reading, to follow slow drifts."""
+    daily = values.withColumn("day", F.to_date("reading_ts"))
+    return order_statistics(daily, [*GROUP, "day"], "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}).select(
+        *GROUP, "day", "n", "q1", "median", "q3"
+    )
+
+
 # --------------------------------------------------------------------------------------------
 # Jobs on table folders
 # --------------------------------------------------------------------------------------------
@@ -122,6 +130,10 @@ def run_channel_box_stats(spark: SparkSession, root: str) -> DataFrame:
     return box_stats(_values(spark, root))
 
 
+def run_channel_daily_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return daily_quartiles(_values(spark, root))
+
+
 def run_approx_channel_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return approx_quantiles(_values(spark, root), GROUP, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
 
@@ -208,3 +220,10 @@ SELECT f.machine_id, f.channel, f.n, f.q1, f.median, f.q3,
 FROM f JOIN v USING (machine_id, channel)
 GROUP BY f.machine_id, f.channel, f.n, f.q1, f.median, f.q3
 """
+
+CHANNEL_DAILY_QUARTILES_SQL = f"""
+WITH v AS ({CHANNEL_VALUES_SQL})
+SELECT machine_id, channel, CAST(reading_ts AS DATE) AS day, count(*) AS n, quantile_cont(value, 0.25) AS q1,
+       quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.75) AS q3
+FROM v GROUP BY machine_id, channel, CAST(reading_ts AS DATE)
+"""

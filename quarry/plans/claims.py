@@ -291,6 +291,19 @@ def procedure_sample_by_region_month(
     )
 
 
+def monthly_stays(stays: DataFrame, admissions: DataFrame, deny_list: Sequence[str] = DEFAULT_DENY_LIST) -> DataFrame:
+    """nb_sej: distinct valid stays per facility and entry month (stays without a valid date left out)."""
+    dates = admission_dates(admissions).filter(F.col("entry_date").isNotNull()).select(*STAY_KEY, "month")
+    return (
+        valid_stays(stays, deny_list)
+        .select(*STAY_KEY)
+        .distinct()
+        .join(dates, list(STAY_KEY), "inner")
+        .groupBy("eta_num", "month")
+        .agg(F.count(F.lit(1)).alias("nb_sej"))
+    )
+
+
 def counts_by_region_month(sample: DataFrame, labels: Sequence[str] = REGION_LABELS) -> DataFrame:
     """n_acts per (reg_name, month) with all region-months present (0 when empty)."""
     counts = sample.groupBy("reg_name", "month").agg(F.count(F.lit(1)).alias("n_acts"))
@@ -487,6 +500,10 @@ def run_procedures_by_region_month_valid(spark: SparkSession, root: str, out: st
     return run_procedures_by_region_month(spark, root, out, valid_only=True)
 
 
+def run_facility_monthly_stays(spark: SparkSession, root: str) -> DataFrame:
+    return monthly_stays(_stays(spark, root), _admissions(spark, root))
+
+
 def run_validate_claims(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Write failing rows to ``quarantine`` (sources untouched) and return counts per check."""
     quarantine = quarantine or work_path(spark, "claims_quarantine")
@@ -633,3 +650,12 @@ checks AS (
   UNION ALL SELECT 'facilities', 'repeat', (SELECT count(*) FROM facilities) - (SELECT count(*) FROM (SELECT DISTINCT * FROM facilities)))
 SELECT "table", "check", CAST(rows AS BIGINT) AS rows FROM checks
 """
+
+FACILITY_MONTHLY_STAYS_SQL = f"""
+WITH v AS (SELECT DISTINCT eta_num, rsa_num FROM hospital_stays WHERE {_VALID_SQL}),
+d AS ({PARSE_ADMISSION_DATES_SQL})
+SELECT v.eta_num, d.month, count(*) AS nb_sej
+FROM v JOIN d ON v.eta_num = d.eta_num AND v.rsa_num = d.rsa_num
+WHERE d.entry_date IS NOT NULL
+GROUP BY v.eta_num, d.month
+"""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import TIME_TEXT_PATTERN, category_key, parse_time_text, truncate_time
-from quarry.operators.asof import AsOfSource, asof_join, next_time
+from quarry.operators.asof import AsOfSource, asof_join, next_time, previous_time, running_sum
 from quarry.operators.relational import drop_incomplete
 from quarry.session import work_path
 from quarry.sources import read_table, require_paths
@@ -185,6 +185,27 @@ def mode_durations(modes: DataFrame, bucket_hours: int = 24) -> DataFrame:
     )
 
 
+def sensor_sessions(ab: DataFrame, gap_seconds: int = 60, bucket_hours: int = 24) -> DataFrame:
+    """Acquisition sessions per machine: a reading more than ``gap_seconds`` after the machine's
+    previous reading (or its first reading) starts a new session, numbered from 1 in time order.
+
+    Previous times and session numbers are bucketed window computations with small per-bucket
+    carry tables, so a machine with a large share of the readings is spread over many tasks.
+    """
+    readings = latest_readings(ab).drop("received_at")
+    with_prev = previous_time(readings, ["machine_id"], "date_ab", "_prev", bucket_hours)
+    gap = F.unix_micros(F.col("date_ab").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+    flagged = with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
+    numbered = running_sum(flagged, ["machine_id"], "date_ab", "_start", "session", bucket_hours)
+    return numbered.groupBy("machine_id", F.col("session").cast("int").alias("session")).agg(
+        F.min("date_ab").alias("start_ts"),
+        F.max("date_ab").alias("end_ts"),
+        F.count(F.lit(1)).alias("readings"),
+        F.avg(_finite("value_a")).alias("mean_a"),
+        F.avg(_finite("value_b")).alias("mean_b"),
+    )
+
+
 def join_readings_by_second(ab: DataFrame, d: DataFrame) -> DataFrame:
     """Full outer join of readings and distinct D rows on machine and whole second."""
     readings = latest_readings(ab).select(
@@ -346,6 +367,10 @@ def run_mode_durations(spark: SparkSession, root: str) -> DataFrame:
     return mode_durations(read_table(spark, root, "programme_modes"))
 
 
+def run_sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return sensor_sessions(read_table(spark, root, "vibration_ab", ["machine_id", "date_ab", "value_a", "value_b", "received_at"]))
+
+
 def run_join_readings_by_second(spark: SparkSession, root: str) -> DataFrame:
     return join_readings_by_second(read_table(spark, root, "vibration_ab"), read_table(spark, root, "vibration_d"))
 
@@ -474,3 +499,13 @@ INGEST_SENSOR_FILES_SQL = " UNION ALL ".join(
 )
 
 MERGE_SENSOR_READINGS_SQL = READINGS_SQL
+
+SENSOR_SESSIONS_SQL = f"""
+WITH r AS ({READINGS_SQL}),
+g AS (SELECT *, lag(date_ab) OVER (PARTITION BY machine_id ORDER BY date_ab) AS prev FROM r),
+f AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(date_ab - prev) > 60000000 THEN 1 ELSE 0 END AS st FROM g),
+s AS (SELECT *, sum(st) OVER (PARTITION BY machine_id ORDER BY date_ab ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session FROM f)
+SELECT machine_id, CAST(session AS INTEGER) AS session, min(date_ab) AS start_ts, max(date_ab) AS end_ts, count(*) AS readings,
+       avg(CASE WHEN NOT isnan(value_a) THEN value_a END) AS mean_a, avg(CASE WHEN NOT isnan(value_b) THEN value_b END) AS mean_b
+FROM s GROUP BY machine_id, session
+"""

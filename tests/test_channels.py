@@ -76,3 +76,9 @@ def test_approx_quantiles_within_rank_window(spark, data_dir):
             target = math.ceil(p * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == q]
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_quartiles_match_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(channels.run_channel_daily_quartiles(spark, root), channels.CHANNEL_DAILY_QUARTILES_SQL, root)

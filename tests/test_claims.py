@@ -63,3 +63,9 @@ def test_packed_dates_and_region(spark):
     got = {r.rsa_num: (r.month, r.day) for r in claims.admission_dates(df).collect()}
     assert got == {"a": (2, 1), "b": (11, 15), "c": (None, None)}
     assert df.select(claims.region_of(F.col("eta_num"))).first()[0] == "HAUTS_DE_FRANCE"
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_monthly_stays_match_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(claims.run_facility_monthly_stays(spark, root), claims.FACILITY_MONTHLY_STAYS_SQL, root)

@@ -112,3 +112,17 @@ def test_sensor_job_restarts_to_same_rows(spark, data_dir, scratch_dir):
     assert first.count() == again.count() and first.exceptAll(again).count() == 0
     with pytest.raises(FileNotFoundError):
         sensors.sensor_job(spark, {**sources, "vibration_c": f"{root}/missing.parquet"}, f"{scratch_dir}/job2")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sensor_sessions_match_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(sensors.run_sensor_sessions(spark, root), sensors.SENSOR_SESSIONS_SQL, root)
+
+
+def test_sessions_across_bucket_edges(spark):
+    base = dt.datetime(2021, 3, 1, 23, 59, 30)
+    rows = [(1, (base + dt.timedelta(seconds=s)).strftime("%Y-%m-%d %H:%M:%S"), 1.0, 1.0, base) for s in (0, 40, 70, 200, 230)]
+    df = spark.createDataFrame(rows, "machine_id long, date_ab string, value_a double, value_b double, received_at timestamp_ntz")
+    got = sorted((r.session, r.readings) for r in sensors.sensor_sessions(df, bucket_hours=1).collect())
+    assert got == [(1, 3), (2, 2)]
