@@ -87,3 +87,62 @@ def hierarchy_counts(df: DataFrame, path: Sequence[str]) -> DataFrame:
     # grouping_id sets one bit per rolled-up column, last column lowest; level = columns kept.
     level = F.lit(n) - F.expr("bit_count(_gid)")
     return rolled.withColumn("level", level.cast("int")).filter(F.col("level") > 0).select("level", *path, F.col("rows").cast("bigint"))
+
+
+def long_values(df: DataFrame, cols: Sequence[str], by: Sequence[str] = (), extra: Sequence[str] = ()) -> DataFrame:
+    """Unpivot value columns to (by..., extra..., column, value), dropping NULL and NaN values."""
+    items = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in cols]))
+    out = df.select(*by, *extra, items.alias("_v")).select(*by, *extra, "_v.column", "_v.value")
+    return out.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+
+
+def quartiles(values: DataFrame, by: Sequence[str]) -> DataFrame:
+    """n, q1, q3 (linear interpolation) and iqr of ``value`` per group (exact, distributed)."""
+    from quarry.operators.quantiles import order_statistics
+
+    q = order_statistics(values, list(by), "value", {"q1": 0.25, "q3": 0.75})
+    return q.select(*by, "n", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
+
+
+def with_fences(values: DataFrame, by: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Values joined to their group's fences q1 - k*iqr and q3 + k*iqr (one small row per group)."""
+    q = quartiles(values, by).select(
+        *by, "n", (F.col("q1") - k * F.col("iqr")).alias("low_fence"), (F.col("q3") + k * F.col("iqr")).alias("high_fence")
+    )
+    return values.join(q, list(by), "inner")
+
+
+def iqr_outliers(values: DataFrame, by: Sequence[str], k: float = 1.5, inclusive: bool = True) -> DataFrame:
+    """Values on or beyond a fence (strictly beyond with ``inclusive=False``), with side 'low' or
+    'high'; a value on both fences is 'low'. An IQR of 0 with inclusive fences flags every value."""
+    f = with_fences(values, by, k)
+    low = F.col("value") <= F.col("low_fence") if inclusive else F.col("value") < F.col("low_fence")
+    high = F.col("value") >= F.col("high_fence") if inclusive else F.col("value") > F.col("high_fence")
+    keep = [c for c in values.columns if c != "value"]
+    return f.filter(low | high).select(*keep, "value", F.when(low, F.lit("low")).otherwise(F.lit("high")).alias("side"))
+
+
+def outlier_counts(values: DataFrame, by: Sequence[str], k: float = 1.5) -> DataFrame:
+    f = with_fences(values, by, k)
+    is_out = (F.col("value") <= F.col("low_fence")) | (F.col("value") >= F.col("high_fence"))
+    return (
+        f.groupBy(*by)
+        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(is_out, 1)).alias("outliers"))
+        .withColumn("share", F.col("outliers") / F.col("n"))
+    )
+
+
+def box_stats(values: DataFrame, by: Sequence[str], k: float = 1.5) -> DataFrame:
+    """Quartiles, median, whiskers (extreme values inside the fences) and the count beyond them."""
+    from quarry.operators.quantiles import order_statistics
+
+    q = order_statistics(values, list(by), "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    fences = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn("lf", F.col("q1") - k * F.col("iqr")).withColumn(
+        "hf", F.col("q3") + k * F.col("iqr")
+    )
+    per = values.join(fences.select(*by, "lf", "hf"), list(by), "inner").groupBy(*by).agg(
+        F.min(F.when(F.col("value") >= F.col("lf"), F.col("value"))).alias("low_whisker"),
+        F.max(F.when(F.col("value") <= F.col("hf"), F.col("value"))).alias("high_whisker"),
+        F.count(F.when((F.col("value") < F.col("lf")) | (F.col("value") > F.col("hf")), 1)).alias("beyond"),
+    )
+    return fences.join(per, list(by), "inner").select(*by, "n", "q1", "median", "q3", "low_whisker", "high_whisker", "beyond")

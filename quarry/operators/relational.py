@@ -127,3 +127,60 @@ def series_by(df: DataFrame, key: str, t: str, value: str) -> DataFrame:
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Column:
     """Zero-based row number inside each ``by`` group (for bounded groups only)."""
     return (F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1).cast("int")
+
+
+def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Grouped sums (NULLs ignored, 0 for an all-NULL group); rows with a NULL key are dropped."""
+    kept = df
+    for k in keys:
+        kept = kept.filter(F.col(k).isNotNull())
+    return kept.groupBy(*keys).agg(*[sum_or_zero(c).alias(c) for c in cols])
+
+
+def count_distinct_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "n_distinct", approx_rsd: float | None = None) -> DataFrame:
+    """Distinct combinations of ``cols`` per group: exact (dedup shuffle on keys + cols, then a
+    partial-aggregated count) or, with ``approx_rsd``, a HyperLogLog++ sketch per group."""
+    if approx_rsd is not None:
+        target = F.struct(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])
+        return df.groupBy(*keys).agg(F.approx_count_distinct(target, approx_rsd).alias(name))
+    present = df
+    for c in cols:
+        present = present.filter(F.col(c).isNotNull())
+    return present.select(*keys, *cols).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+
+
+def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    return df.select(*cols).distinct()
+
+
+def outer_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Full outer join that merges the key columns (the value from either side)."""
+    return left.join(right, list(on), "full")
+
+
+def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Left join on key columns; ``null_safe`` makes NULL keys match each other."""
+    if not null_safe:
+        return left.join(right, list(on), "left")
+    r = right.select(*[F.col(c).alias(f"_r_{c}") for c in on], *[c for c in right.columns if c not in on])
+    cond = F.struct(*[F.col(c) for c in on]) == F.struct(*[F.col(f"_r_{c}") for c in on])
+    return left.join(r, cond, "left").drop(*[f"_r_{c}" for c in on])
+
+
+def lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str, columns: Sequence[str]) -> DataFrame:
+    """Add dimension columns by key. The dimension is not forced into a broadcast: adaptive
+    execution broadcasts it after measuring it, and keeps a shuffle join when it is large."""
+    d = dim.select(F.col(right_on).alias("_dim_key"), *columns).dropDuplicates(["_dim_key"])
+    return fact.join(d, F.col(left_on) == F.col("_dim_key"), "left").drop("_dim_key")
+
+
+def join_on_time_grain(fine: DataFrame, coarse: DataFrame, fine_ts: str, coarse_ts: str, grain: str = "second", by: Sequence[str] = (), how: str = "full") -> DataFrame:
+    """Join rows whose timestamps fall in the same ``grain`` (e.g. a reading to its second)."""
+    f = fine.withColumn("_grain", F.date_trunc(grain, F.col(fine_ts)).cast("timestamp_ntz"))
+    c = coarse.select(*[F.col(k).alias(f"_c_{k}") for k in by], *[x for x in coarse.columns if x not in by]).withColumn(
+        "_c_grain", F.date_trunc(grain, F.col(coarse_ts)).cast("timestamp_ntz")
+    )
+    cond = F.col("_grain") == F.col("_c_grain")
+    for k in by:
+        cond = cond & (F.col(k) == F.col(f"_c_{k}"))
+    return f.join(c, cond, how)

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators import distributions as dist
 from quarry.operators.distributions import densities, histograms
 from quarry.operators.quantiles import approx_quantiles, order_statistics
 from quarry.plans.sensors import _ts, latest_readings, with_time
@@ -41,48 +42,21 @@ def channel_values(ab: DataFrame, c: DataFrame, d: DataFrame) -> DataFrame:
 
 def quartiles(values: DataFrame) -> DataFrame:
     """n, q1, q3 (linear interpolation) and iqr per machine and channel."""
-    q = order_statistics(values, GROUP, "value", {"q1": 0.25, "q3": 0.75})
-    return q.select(*GROUP, "n", "q1", "q3", (F.col("q3") - F.col("q1")).alias("iqr"))
-
-
-def _with_fences(values: DataFrame, k: float = 1.5) -> DataFrame:
-    """Values joined to their group's fences (the group table is small: one row per machine-channel)."""
-    q = quartiles(values).select(
-        *GROUP, "n", (F.col("q1") - k * F.col("iqr")).alias("low_fence"), (F.col("q3") + k * F.col("iqr")).alias("high_fence")
-    )
-    return values.join(q, GROUP, "inner")
+    return dist.quartiles(values, GROUP)
 
 
 def outliers(values: DataFrame, k: float = 1.5, inclusive: bool = True) -> DataFrame:
     """Values on or beyond a fence (strictly beyond with ``inclusive=False``); 'low' wins ties."""
-    f = _with_fences(values, k)
-    low = F.col("value") <= F.col("low_fence") if inclusive else F.col("value") < F.col("low_fence")
-    high = F.col("value") >= F.col("high_fence") if inclusive else F.col("value") > F.col("high_fence")
-    return f.filter(low | high).select(*GROUP, "reading_ts", "value", F.when(low, F.lit("low")).otherwise(F.lit("high")).alias("side"))
+    return dist.iqr_outliers(values, GROUP, k, inclusive).select(*GROUP, "reading_ts", "value", "side")
 
 
 def outlier_counts(values: DataFrame, k: float = 1.5) -> DataFrame:
-    f = _with_fences(values, k)
-    is_out = (F.col("value") <= F.col("low_fence")) | (F.col("value") >= F.col("high_fence"))
-    return (
-        f.groupBy(*GROUP)
-        .agg(F.count(F.lit(1)).alias("n"), F.count(F.when(is_out, 1)).alias("outliers"))
-        .withColumn("share", F.col("outliers") / F.col("n"))
-    )
+    return dist.outlier_counts(values, GROUP, k)
 
 
 def box_stats(values: DataFrame, k: float = 1.5) -> DataFrame:
     """Quartiles, median, whiskers (extreme values inside the fences) and count beyond them."""
-    q = order_statistics(values, GROUP, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    fences = q.withColumn("iqr", F.col("q3") - F.col("q1")).withColumn("lf", F.col("q1") - k * F.col("iqr")).withColumn(
-        "hf", F.col("q3") + k * F.col("iqr")
-    )
-    per = values.join(fences.select(*GROUP, "lf", "hf"), GROUP, "inner").groupBy(*GROUP).agg(
-        F.min(F.when(F.col("value") >= F.col("lf"), F.col("value"))).alias("low_whisker"),
-        F.max(F.when(F.col("value") <= F.col("hf"), F.col("value"))).alias("high_whisker"),
-        F.count(F.when((F.col("value") < F.col("lf")) | (F.col("value") > F.col("hf")), 1)).alias("beyond"),
-    )
-    return fences.join(per, GROUP, "inner").select(*GROUP, "n", "q1", "median", "q3", "low_whisker", "high_whisker", "beyond")
+    return dist.box_stats(values, GROUP, k)
 
 
 def daily_quartiles(values: DataFrame) -> DataFrame:

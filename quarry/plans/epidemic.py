@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import ratio
 from quarry.operators.relational import sum_or_zero
+from quarry.operators.windows import stack_bands
 from quarry.session import work_path
 from quarry.sources import read_table
 
@@ -57,17 +58,6 @@ def regional_daily(incidence: DataFrame, regions: Sequence[str] | None = None) -
     return grid.join(kept, ["num_reg", "nom_reg", "jour"], "left").select("num_reg", "nom_reg", "jour", "incid_rea")
 
 
-def stack_bands(df: DataFrame, t: str, key: str, value: str) -> DataFrame:
-    """Lower and upper edge of each series stacked in ascending ``key`` order at each ``t``."""
-    w = Window.partitionBy(t).orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
-    v = F.coalesce(F.col(value), F.lit(0)).cast("bigint")
-    return (
-        df.withColumn("value", v)
-        .withColumn("lower", F.coalesce(F.sum("value").over(w), F.lit(0)).cast("bigint"))
-        .withColumn("upper", (F.col("lower") + F.col("value")).cast("bigint"))
-    )
-
-
 def regional_stack_bands(incidence: DataFrame) -> DataFrame:
     rows = incidence.select("jour", "num_reg", "nom_reg", "incid_rea").distinct()
     return stack_bands(rows, "jour", "num_reg", "incid_rea").select("jour", "num_reg", "nom_reg", "value", "lower", "upper")
