@@ -1,7 +1,5 @@
 """Plan checks: relational jobs stay in the JVM and never window over a whole table."""
 
-import re
-
 import pytest
 
 from quarry.plans import channels, claims, epidemic, sensors
@@ -28,14 +26,25 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _global_windows(df) -> int:
+    """Number of window operators without a partition key in the physical plan."""
+    count = 0
+    stack = [df._jdf.queryExecution().sparkPlan()]
+    while stack:
+        node = stack.pop()
+        if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
+            count += 1
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+    return count
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_no_python_and_no_global_window(spark, data_dir, job):
     plan = _plan(job(spark, f"{data_dir}/sf0.001"))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
     # A window without a partition key moves the whole input to one task.
-    for line in plan.splitlines():
-        if re.search(r"\bWindow \[", line):
-            assert not re.search(r"\], \[\], \[", line), line
+    assert _global_windows(job(spark, f"{data_dir}/sf0.001")) == 0
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
@@ -50,5 +59,5 @@ def test_global_window_is_detected(spark):
     from pyspark.sql import functions as F
 
     df = spark.range(10).withColumn("r", F.row_number().over(Window.orderBy("id")))
-    lines = [line for line in _plan(df).splitlines() if re.search(r"\bWindow \[", line)]
-    assert lines and all(re.search(r"\], \[\], \[", line) for line in lines)
+    assert _global_windows(df) == 1
+    assert _global_windows(spark.range(10).withColumn("r", F.row_number().over(Window.partitionBy("id").orderBy("id")))) == 0
