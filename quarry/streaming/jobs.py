@@ -98,6 +98,16 @@ def read_national_daily(spark: SparkSession, results: str) -> DataFrame:
 # --------------------------------------------------------------------------------------------
 
 
+MINUTE_STATE_SCHEMA = "machine_id bigint, date_ab timestamp_ntz, received_at timestamp_ntz, value_a double, value_b double, batch int, hour bigint"
+READING_STATE_SCHEMA = "machine_id bigint, date_ab timestamp_ntz, received_at timestamp_ntz, value_a double, value_b double, batch int, day date"
+MODE_STATE_SCHEMA = "machine_id bigint, debut_prog_mode timestamp_ntz, programme string, mode string, batch int"
+
+
+def _read_state(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """State parts with their partition columns; an empty folder reads as an empty table."""
+    return spark.read.schema(schema).option("basePath", path).parquet(path)
+
+
 def _finite(c: str) -> F.Column:
     return F.when(~F.isnan(F.col(c)), F.col(c))
 
@@ -120,16 +130,16 @@ def start_vibration_minute_stats(
     def handle(batch: DataFrame, batch_id: int) -> None:
         typed = with_time(batch, "date_ab")
         first = typed.groupBy("machine_id", "date_ab").agg(F.min(F.struct("received_at", "value_a", "value_b")).alias("_v"))
-        first = first.select(
-            "machine_id", "date_ab", "_v.received_at", "_v.value_a", "_v.value_b", truncate_time("date_ab", "hour").alias("hour")
-        )
-        write_part(first.sortWithinPartitions("hour"), state, batch_id)
-        parts = spark.read.option("basePath", state).parquet(state)
+        hour_key = F.floor(F.unix_micros(F.col("date_ab").cast("timestamp")) / F.lit(3_600_000_000)).cast("long")
+        first = first.select("machine_id", "date_ab", "_v.received_at", "_v.value_a", "_v.value_b", hour_key.alias("hour"))
+        write_part(first, state, batch_id, partition_by=["hour"])
+        parts = _read_state(spark, state, MINUTE_STATE_SCHEMA)
         touched = (
             parts.filter(F.col("batch") == batch_id)
             .select("machine_id", truncate_time("date_ab", "minute").alias("minute"), "hour")
             .distinct()
         )
+        # State parts are partitioned by hour, so this semi-join prunes to the touched hours.
         hours = touched.select("hour").distinct()
         chosen = (
             parts.join(hours, "hour", "left_semi")
@@ -218,11 +228,11 @@ def start_readings_by_mode(
             .agg(F.max(F.struct("programme", "mode")).alias("_v"))
             .select("machine_id", "debut_prog_mode", "_v.*")
         )
-        write_part(new_readings.sortWithinPartitions("day"), readings_state, batch_id)
+        write_part(new_readings, readings_state, batch_id, partition_by=["day"])
         write_part(new_modes, modes_state, batch_id)
 
-        all_readings = spark.read.option("basePath", readings_state).parquet(readings_state)
-        mode_parts = spark.read.option("basePath", modes_state).parquet(modes_state)
+        all_readings = _read_state(spark, readings_state, READING_STATE_SCHEMA)
+        mode_parts = _read_state(spark, modes_state, MODE_STATE_SCHEMA)
         all_modes = (
             mode_parts.groupBy("machine_id", "debut_prog_mode")
             .agg(F.max(F.struct("programme", "mode")).alias("_v"))
@@ -246,8 +256,10 @@ def start_readings_by_mode(
         )
         touched_days = all_readings.filter(F.col("batch") == batch_id).select("machine_id", "day")
         affected = touched_days.unionByName(spans).distinct()
+        # Reading parts are partitioned by day, so the semi-join on the affected days prunes files.
         readings = (
-            all_readings.join(affected, ["machine_id", "day"], "left_semi")
+            all_readings.join(affected.select("day").distinct(), "day", "left_semi")
+            .join(affected, ["machine_id", "day"], "left_semi")
             .groupBy("machine_id", "date_ab")
             .agg(F.max(F.struct("received_at", "value_a", "value_b")).alias("_v"))
             .select("machine_id", "date_ab", "_v.value_a", "_v.value_b")
