@@ -45,3 +45,34 @@ def test_positions_match_sorted_ranks(spark, values, parts):
         items.sort()
         assert [p for p, _ in items] == list(range(len(items)))
         assert [v for _, v in items] == sorted(v for gg, v in values if gg == g)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    data=st.lists(st.tuples(st.integers(0, 2), minutes, st.one_of(st.none(), st.integers(0, 9))), min_size=1, max_size=30),
+    hours=st.sampled_from([1, 5, 72]),
+)
+def test_bucketed_sequences_match_brute_force(spark, data, hours):
+    from quarry.operators.asof import forward_fill, next_time, previous_time, running_sum
+
+    rows = {}
+    for k, m, v in data:
+        rows[(k, m)] = v  # one row per entity and time
+    df = spark.createDataFrame(
+        [(k, BASE + dt.timedelta(minutes=m), v, 1 if v is not None else 0) for (k, m), v in rows.items()],
+        "k long, t timestamp_ntz, v long, c long",
+    )
+    nxt = {(r.k, r.t): r.next_time for r in next_time(df, ["k"], "t", bucket_hours=hours).collect()}
+    prv = {(r.k, r.t): r.previous_time for r in previous_time(df, ["k"], "t", bucket_hours=hours).collect()}
+    run = {(r.k, r.t): r.total for r in running_sum(df, ["k"], "t", "c", "total", bucket_hours=hours).collect()}
+    fil = {(r.k, r.t): r.v for r in forward_fill(df, ["v"], "t", by=["k"], bucket_hours=hours).collect()}
+    for (k, m), _ in rows.items():
+        times = sorted(mm for kk, mm in rows if kk == k)
+        key = (k, BASE + dt.timedelta(minutes=m))
+        later = [x for x in times if x > m]
+        earlier = [x for x in times if x < m]
+        assert nxt[key] == (BASE + dt.timedelta(minutes=later[0]) if later else None)
+        assert prv[key] == (BASE + dt.timedelta(minutes=earlier[-1]) if earlier else None)
+        assert run[key] == sum(1 for x in times if x <= m and rows[(k, x)] is not None)
+        known = [rows[(k, x)] for x in times if x <= m and rows[(k, x)] is not None]
+        assert fil[key] == (known[-1] if known else None)
