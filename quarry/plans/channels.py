@@ -15,6 +15,7 @@ from quarry.operators import distributions as dist
 from quarry.operators.distributions import densities, histograms
 from quarry.operators.quantiles import approx_quantiles, order_statistics
 from quarry.plans.sensors import _ts, latest_readings, with_time
+from quarry.session import materialize
 from quarry.sources import read_table
 
 GROUP = ["machine_id", "channel"]
@@ -73,11 +74,12 @@ def daily_quartiles(values: DataFrame) -> DataFrame:
 
 
 def _values(spark: SparkSession, root: str) -> DataFrame:
-    return channel_values(
+    """Channel values, checkpointed once: every statistic reads them in several passes."""
+    return materialize(channel_values(
         read_table(spark, root, "vibration_ab", ["machine_id", "date_ab", "value_a", "value_b", "received_at"]),
         read_table(spark, root, "vibration_c", ["machine_id", "date_c", "value_c"]),
         read_table(spark, root, "vibration_d", ["machine_id", "date_d", "value_d"]),
-    )
+    ))
 
 
 def run_channel_quartiles(spark: SparkSession, root: str) -> DataFrame:
