@@ -170,9 +170,6 @@ def read_vibration_minute_stats(spark: SparkSession, results: str) -> DataFrame:
 # Readings by mode from two streams: affected machine-days recomputed with the as-of join
 # --------------------------------------------------------------------------------------------
 
-_PARTIAL = ["readings", "sum_a", "n_a", "sum_b", "n_b"]
-
-
 def start_readings_by_mode(
     spark: SparkSession,
     ab_source: str,

@@ -137,3 +137,14 @@ def test_list_files(spark, data_dir):
 
     got = list_files(spark, f"{data_dir}/sf0.001", "*.parquet").collect()
     assert any(r.path.endswith("hospital_stays.parquet") for r in got) and all(r.length > 0 for r in got)
+
+
+def test_deeply_nested_page_keeps_fields():
+    from quarry.operators.html import Selector, parse_html, select_first, text_after
+
+    # Made-up malformed page: thousands of unclosed tags before the section.
+    html = "<b>" * 5000 + "<div class='abstractSection'><div class='sectionInfo'>Conclusion</div><p>Done.</p></div>"
+    root = parse_html(html)
+    section = select_first(root, Selector("div", css_class="abstractSection"))
+    heading = select_first(section, Selector("div", css_class="sectionInfo"))
+    assert text_after(section, heading) == ["Done."]
