@@ -206,6 +206,29 @@ def sensor_sessions(ab: DataFrame, gap_seconds: int = 60, bucket_hours: int = 24
     )
 
 
+def mode_transitions(modes: DataFrame, bucket_hours: int = 24) -> DataFrame:
+    """Per machine, how often each programme-mode is followed by each other one in the change log
+    (changes at one time collapse as in ``mode_durations``; NULLs form their own values).
+
+    The next change of each change comes from the bucketed ``next_time``, and its values from a
+    join on (machine, time), which is unique after the collapse.
+    """
+    typed = with_time(modes, "debut_prog_mode")
+    changes = typed.groupBy("machine_id", "debut_prog_mode").agg(F.max(F.struct("programme", "mode")).alias("_v")).select(
+        "machine_id", "debut_prog_mode", "_v.programme", "_v.mode"
+    )
+    linked = next_time(changes, ["machine_id"], "debut_prog_mode", name="_next", bucket_hours=bucket_hours).filter(
+        F.col("_next").isNotNull()
+    )
+    following = changes.select(
+        F.col("machine_id").alias("_m"), F.col("debut_prog_mode").alias("_t"), F.col("programme").alias("to_programme"), F.col("mode").alias("to_mode")
+    )
+    pairs = linked.join(following, (F.col("machine_id") == F.col("_m")) & (F.col("_next") == F.col("_t")), "inner")
+    return pairs.groupBy(
+        "machine_id", F.col("programme").alias("from_programme"), F.col("mode").alias("from_mode"), "to_programme", "to_mode"
+    ).agg(F.count(F.lit(1)).alias("transitions"))
+
+
 def join_readings_by_second(ab: DataFrame, d: DataFrame) -> DataFrame:
     """Full outer join of readings and distinct D rows on machine and whole second."""
     readings = latest_readings(ab).select(
@@ -371,6 +394,10 @@ def run_sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
     return sensor_sessions(read_table(spark, root, "vibration_ab", ["machine_id", "date_ab", "value_a", "value_b", "received_at"]))
 
 
+def run_mode_transition_counts(spark: SparkSession, root: str) -> DataFrame:
+    return mode_transitions(read_table(spark, root, "programme_modes", ["machine_id", "debut_prog_mode", "programme", "mode"]))
+
+
 def run_join_readings_by_second(spark: SparkSession, root: str) -> DataFrame:
     return join_readings_by_second(read_table(spark, root, "vibration_ab"), read_table(spark, root, "vibration_d"))
 
@@ -509,3 +536,13 @@ SELECT machine_id, CAST(session AS INTEGER) AS session, min(date_ab) AS start_ts
        avg(CASE WHEN NOT isnan(value_a) THEN value_a END) AS mean_a, avg(CASE WHEN NOT isnan(value_b) THEN value_b END) AS mean_b
 FROM s GROUP BY machine_id, session
 """
+
+MODE_TRANSITION_COUNTS_SQL = f"""
+WITH m AS ({_M_SQL}),
+s AS (SELECT machine_id, programme, mode,
+             lead(programme) OVER w AS to_programme, lead(mode) OVER w AS to_mode,
+             lead(debut_prog_mode) OVER w AS nxt
+      FROM m WINDOW w AS (PARTITION BY machine_id ORDER BY debut_prog_mode))
+SELECT machine_id, programme AS from_programme, mode AS from_mode, to_programme, to_mode, count(*) AS transitions
+FROM s WHERE nxt IS NOT NULL GROUP BY ALL
+"""

@@ -126,3 +126,9 @@ def test_sessions_across_bucket_edges(spark):
     df = spark.createDataFrame(rows, "machine_id long, date_ab string, value_a double, value_b double, received_at timestamp_ntz")
     got = sorted((r.session, r.readings) for r in sensors.sensor_sessions(df, bucket_hours=1).collect())
     assert got == [(1, 3), (2, 2)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mode_transitions_match_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(sensors.run_mode_transition_counts(spark, root), sensors.MODE_TRANSITION_COUNTS_SQL, root)
