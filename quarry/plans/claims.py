@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import bucket_label, packed_date
@@ -304,6 +304,26 @@ def monthly_stays(stays: DataFrame, admissions: DataFrame, deny_list: Sequence[s
     )
 
 
+def top_procedures(procedures: DataFrame, stays: DataFrame, k: int = 10, deny_list: Sequence[str] = DEFAULT_DENY_LIST) -> DataFrame:
+    """The ``k`` most performed procedure codes of each facility during valid stays, with their
+    share of the facility's procedures (ties: smaller code first).
+
+    Codes are summed per (facility, code) first, so the ranking window holds at most one row per
+    code of one facility, however many procedure rows a busy facility has.
+    """
+    per_code = (
+        valid_procedures(procedures, stays, deny_list)
+        .groupBy("eta_num", "cdc_act")
+        .agg(sum_or_zero("nbr_exe_act").alias("nb_act"))
+    )
+    w = Window.partitionBy("eta_num").orderBy(F.col("nb_act").desc(), F.col("cdc_act"))
+    total = F.sum("nb_act").over(Window.partitionBy("eta_num"))
+    ranked = per_code.select("*", F.row_number().over(w).alias("rank"), total.alias("_total"))
+    return ranked.filter(F.col("rank") <= k).select(
+        "eta_num", F.col("rank").cast("int"), "cdc_act", "nb_act", F.try_divide(F.col("nb_act").cast("double"), F.col("_total").cast("double")).alias("share")
+    )
+
+
 def counts_by_region_month(sample: DataFrame, labels: Sequence[str] = REGION_LABELS) -> DataFrame:
     """n_acts per (reg_name, month) with all region-months present (0 when empty)."""
     counts = sample.groupBy("reg_name", "month").agg(F.count(F.lit(1)).alias("n_acts"))
@@ -504,6 +524,10 @@ def run_facility_monthly_stays(spark: SparkSession, root: str) -> DataFrame:
     return monthly_stays(_stays(spark, root), _admissions(spark, root))
 
 
+def run_procedure_codes_by_facility_top(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    return top_procedures(_procedures(spark, root), _stays(spark, root), k)
+
+
 def run_validate_claims(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Write failing rows to ``quarantine`` (sources untouched) and return counts per check."""
     quarantine = quarantine or work_path(spark, "claims_quarantine")
@@ -659,3 +683,13 @@ FROM v JOIN d ON v.eta_num = d.eta_num AND v.rsa_num = d.rsa_num
 WHERE d.entry_date IS NOT NULL
 GROUP BY v.eta_num, d.month
 """
+
+PROCEDURE_CODES_BY_FACILITY_TOP_SQL = f"""
+WITH vp AS ({_VALID_PROCEDURES_SQL}),
+c AS (SELECT eta_num, cdc_act, CAST(coalesce(sum(nbr_exe_act), 0) AS BIGINT) AS nb_act FROM vp GROUP BY eta_num, cdc_act),
+r AS (SELECT *, row_number() OVER (PARTITION BY eta_num ORDER BY nb_act DESC, cdc_act) AS rank,
+             sum(nb_act) OVER (PARTITION BY eta_num) AS total FROM c)
+SELECT eta_num, CAST(rank AS INTEGER) AS rank, cdc_act, nb_act,
+       CASE WHEN total = 0 THEN NULL ELSE CAST(nb_act AS DOUBLE) / total END AS share
+FROM r WHERE rank <= 10
+"""

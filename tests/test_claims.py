@@ -69,3 +69,9 @@ def test_packed_dates_and_region(spark):
 def test_monthly_stays_match_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_matches_sql(claims.run_facility_monthly_stays(spark, root), claims.FACILITY_MONTHLY_STAYS_SQL, root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_top_procedures_match_sql(spark, data_dir, folder):
+    root = f"{data_dir}/{folder}"
+    assert_matches_sql(claims.run_procedure_codes_by_facility_top(spark, root), claims.PROCEDURE_CODES_BY_FACILITY_TOP_SQL, root)
