@@ -17,6 +17,9 @@ JOBS = [
     sensors.run_mode_durations,
     sensors.run_join_readings_by_second,
     sensors.run_sensor_sessions,
+    sensors.run_mode_transition_counts,
+    claims.run_procedure_codes_by_facility_top,
+    claims.run_facility_monthly_stays,
     channels.run_channel_histograms,
     channels.run_channel_density,
 ]
