@@ -58,8 +58,14 @@ def start_emergency_visits(
     return _start(totals, checkpoint, lambda df, batch_id: write_part(df, results, batch_id), "update", available_now)
 
 
-def read_emergency_visits(spark: SparkSession, results: str) -> DataFrame:
+def _parts_or_empty(spark: SparkSession, results: str, schema: str) -> DataFrame:
+    """Result parts, or an empty table of ``schema`` (plus batch) before the first batch wrote one."""
     parts = read_parts(spark, results)
+    return parts if parts is not None else spark.createDataFrame([], f"{schema}, batch int")
+
+
+def read_emergency_visits(spark: SparkSession, results: str) -> DataFrame:
+    parts = _parts_or_empty(spark, results, "eta_num string, nb_urg_ext bigint, visits_rows bigint")
     return latest_per_key(parts, ["eta_num"]).select("eta_num", "nb_urg_ext", "visits_rows")
 
 
@@ -88,7 +94,7 @@ def start_national_daily(
 
 
 def read_national_daily(spark: SparkSession, results: str) -> DataFrame:
-    parts = read_parts(spark, results)
+    parts = _parts_or_empty(spark, results, "jour date, hosp bigint, rea bigint, dc bigint")
     daily = parts.groupBy("jour").agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in MEASURES])
     return daily.withColumn("ratio", ratio("hosp", "rea"))
 
@@ -161,7 +167,8 @@ def start_vibration_minute_stats(
 
 
 def read_vibration_minute_stats(spark: SparkSession, results: str) -> DataFrame:
-    return latest_per_key(read_parts(spark, results), ["machine_id", "minute"]).select(
+    schema = "machine_id bigint, minute timestamp_ntz, readings bigint, mean_a double, mean_b double, max_a double, max_b double"
+    return latest_per_key(_parts_or_empty(spark, results, schema), ["machine_id", "minute"]).select(
         "machine_id", "minute", "readings", "mean_a", "mean_b", "max_a", "max_b"
     )
 
@@ -279,7 +286,8 @@ def start_readings_by_mode(
 
 
 def read_readings_by_mode(spark: SparkSession, results: str) -> DataFrame:
-    latest = latest_per_key(read_parts(spark, results), ["machine_id", "day"]).filter(F.col("readings").isNotNull())
+    schema = "machine_id bigint, day date, programme string, mode string, readings bigint, sum_a double, n_a bigint, sum_b double, n_b bigint"
+    latest = latest_per_key(_parts_or_empty(spark, results, schema), ["machine_id", "day"]).filter(F.col("readings").isNotNull())
     return latest.groupBy("machine_id", "programme", "mode").agg(
         F.sum("readings").cast("bigint").alias("readings"),
         (F.sum("sum_a") / F.sum("n_a")).alias("mean_a"),

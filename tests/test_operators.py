@@ -43,3 +43,12 @@ def test_generic_box_stats(spark):
     values = dist.long_values(df, ["x"], by=["g"])
     r = dist.box_stats(values, ["g", "column"]).first()
     assert (r.n, r.q1, r.q3, r.high_whisker, r.beyond) == (6, 2.5, 7.75, 8.0, 1)
+
+
+def test_stream_results_before_first_batch_are_empty(spark, scratch_dir):
+    from quarry.streaming import jobs
+
+    assert jobs.read_emergency_visits(spark, f"{scratch_dir}/none").count() == 0
+    assert jobs.read_national_daily(spark, f"{scratch_dir}/none").columns == ["jour", "hosp", "rea", "dc", "ratio"]
+    assert jobs.read_vibration_minute_stats(spark, f"{scratch_dir}/none").count() == 0
+    assert jobs.read_readings_by_mode(spark, f"{scratch_dir}/none").count() == 0
