@@ -1,0 +1 @@
+"""Structured Streaming jobs whose results are exactly-once part tables (see ``parts``)."""
