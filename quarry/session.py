@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 import tempfile
 import uuid
 
@@ -32,13 +33,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and stage tables.
 
     Reads ``spark.checkpoint.dir`` from the session (a cluster names a shared file system folder
-    there). Only when it is unset, as in local runs and tests, a fresh local folder is created and
-    registered; a cluster must always set it.
+    there). Only when it is unset and Spark runs in this one process, a fresh local folder is
+    created and registered; on a cluster, whose machines share no local folder, this is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("spark.checkpoint.dir must name a folder that the whole cluster shares")
         configured = tempfile.mkdtemp(prefix="quarry-checkpoint-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", configured)
         spark.conf.set("spark.checkpoint.dir", configured)
