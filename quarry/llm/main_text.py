@@ -42,7 +42,7 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 ARTICLE = {"article", "main"}
 OPTIONAL_END = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}  # closed by the next of their kind
-DEFAULT_WORD, DEFAULT_TAG, LEAST = 1.0, -1.0, 0.01
+DEFAULT_WORD, DEFAULT_TAG, LEAST = 1.0, -0.1, 0.01
 
 
 def is_aside(name: str, rest: str, in_article: bool) -> bool:
