@@ -15,7 +15,7 @@ from quarry.functions.text import (
     url_host_prefix,
     word_count,
 )
-from quarry.functions.times import TIME_TEXT_PATTERN, is_good_time_text, packed_date, parse_date, parse_time_text, truncate_time
+from quarry.functions.times import TIME_TEXT_PATTERN, is_good_time_text, micros_between, packed_date, parse_date, parse_time_text, truncate_time
 
 __all__ = [
     "TIME_TEXT_PATTERN",
@@ -41,6 +41,7 @@ __all__ = [
     "squash_space",
     "strip_brackets",
     "strip_headings",
+    "micros_between",
     "truncate_time",
     "unwrap_dict_value",
     "url_host_prefix",

@@ -6,7 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A good time text: exactly "yyyy-MM-dd HH:mm:ss", optionally a dot and one to three digits.
-TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?$"
+TIME_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,3})?\z"
+
+
+# Characters of a time's text that a grain keeps, and what completes them.
+GRAINS = {"second": (19, ""), "minute": (16, ":00"), "hour": (13, ":00:00"), "day": (10, " 00:00:00")}
 
 
 def _col(c: Column | str) -> Column:
@@ -40,4 +44,10 @@ def parse_date(c: Column | str, fmt: str = "MM/dd/yyyy") -> Column:
 
 def truncate_time(c: Column | str, grain: str) -> Column:
     """Cut a timestamp to a grain ('second', 'minute', 'hour', 'day'), keeping it without time zone."""
-    return F.date_trunc(grain, _col(c)).cast("timestamp_ntz")
+    kept, rest = GRAINS[grain]
+    return F.concat(F.substring(_col(c).cast("timestamp_ntz").cast("string"), 1, kept), F.lit(rest)).cast("timestamp_ntz")
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from one time without time zone to another, whatever the session's time zone."""
+    return ((_col(end) - _col(start)).cast("decimal(20,6)") * 1_000_000).cast("bigint")

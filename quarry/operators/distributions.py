@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -56,22 +56,20 @@ def densities(values: DataFrame, by: list[str], points: int = 50) -> DataFrame:
         .withColumn("h", F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
     )
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
-    z = (F.col("x") - F.col("value")) / F.col("h")
-    kernel = F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi))
-    grid = values.join(stats, by, "inner").select(
-        *by, "lo", "hi", "n", "h", "value", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-    )
-    return (
-        grid.withColumn("x", F.col("lo") + F.col("point") * step)
-        .groupBy(*by, "point", "x", "n", "h")
-        .agg(F.sum(kernel).alias("_k"))
-        .select(
-            *by,
-            F.col("point").cast("int").alias("point"),
-            "x",
-            (F.col("_k") / (F.col("n") * F.col("h"))).alias("density"),
-            F.col("h").alias("bandwidth"),
-        )
+
+    def kernel(point: int) -> Column:
+        z = (F.col("lo") + point * step - F.col("value")) / F.col("h")
+        return F.sum(F.exp(-0.5 * z * z) / F.lit(math.sqrt(2 * math.pi)))
+
+    # One aggregation with a sum for each grid point; no row is multiplied.
+    grid = [F.struct(F.lit(i).alias("point"), kernel(i).alias("k")) for i in range(points)]
+    sums = values.join(stats, by, "inner").groupBy(*by, "lo", "hi", "n", "h").agg(F.array(*grid).alias("grid"))
+    return sums.select("*", F.inline("grid")).select(
+        *by,
+        F.col("point").cast("int").alias("point"),
+        (F.col("lo") + F.col("point") * step).alias("x"),
+        (F.col("k") / (F.col("n") * F.col("h"))).alias("density"),
+        F.col("h").alias("bandwidth"),
     )
 
 

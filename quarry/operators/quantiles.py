@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ranking import positions
-from quarry.session import materialize
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], extra: Sequence[str] = ()) -> DataFrame:
@@ -32,12 +31,11 @@ def order_statistics(values: DataFrame, by: Sequence[str], value: str, probs: Ma
     v[floor(h)] + (h - floor(h)) * (v[ceil(h)] - v[floor(h)]), as NumPy's default and SQL's
     ``quantile_cont`` define it. ``values`` must hold only non-NULL, non-NaN values.
 
-    Derived values are checkpointed once (to the session's checkpoint folder), because ranking
-    reads them three times: to sample range bounds, to shuffle them, and to count each group.
+    Ranking reads ``values`` twice, to sample range bounds and to shuffle them; callers store values
+    that are costly to derive.
     """
-    values = materialize(values.select(*by, value))
-    ranked = positions(values, by, [value], name="_rank")
-    counts = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    ranked = positions(values.select(*by, value), by, [value], name="_rank")
+    counts = ranked.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     wanted = counts.select(
         *by,
         "n",

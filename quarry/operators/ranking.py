@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_dir
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -39,6 +41,9 @@ def positions(
         .withColumn("_mid", F.monotonically_increasing_id())
         .withColumn("_group", F.struct(*[F.col(c) for c in by]))
     )
+    # Both readers below must see the same partitions, and planning them twice may give others.
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint()
     # Inside a partition the rows of one group are contiguous, so min(_mid) marks the group's first
     # row there and _mid - first is the local position; both are unaffected by the order of ties.
     # The table has at most (partitions + groups) rows.

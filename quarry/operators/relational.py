@@ -1,16 +1,20 @@
 """Projection, filter, join, aggregation and ordering helpers with explicit NULL rules.
 
-Thin by design: each names one reference behaviour (a NULL-keeping prefix filter, a non-missing
+Thin by design: each names one rule (a NULL-keeping prefix filter, a non-missing
 count, a sum that gives 0 for an all-NULL group) so jobs read as the data work they do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.functions.times import truncate_time
+
 
 def where_equal(df: DataFrame, **conds) -> DataFrame:
     """Rows where every named column equals its value (a NULL never matches)."""
@@ -93,8 +97,8 @@ def sum_or_zero(c: str | Column) -> Column:
 
 
 def count_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
-    """Non-missing count of each column per group (count(col), not count(*))."""
-    return df.groupBy(*keys).agg(*[F.count(c).alias(c) for c in cols])
+    """Non-missing count of each column per group (count(col), not count(*)); NULL keys are dropped."""
+    return df.dropna(subset=list(keys)).groupBy(*keys).agg(*[F.count(c).alias(c) for c in cols])
 
 
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
@@ -138,15 +142,15 @@ def sum_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame
 
 
 def count_distinct_by(df: DataFrame, keys: Sequence[str], cols: Sequence[str], name: str = "n_distinct", approx_rsd: float | None = None) -> DataFrame:
-    """Distinct combinations of ``cols`` per group: exact (dedup shuffle on keys + cols, then a
+    """Distinct combinations of ``cols`` without a NULL per group, 0 for a group that has none; rows with a
+    NULL key are dropped. Exact (dedup shuffle on keys + cols, then a
     partial-aggregated count) or, with ``approx_rsd``, a HyperLogLog++ sketch per group."""
+    df = df.dropna(subset=list(keys))
+    present = reduce(and_, [F.col(c).isNotNull() for c in cols])
     if approx_rsd is not None:
-        target = F.struct(*[F.col(c) for c in cols]) if len(cols) > 1 else F.col(cols[0])
+        target = F.when(present, F.struct(*cols))
         return df.groupBy(*keys).agg(F.approx_count_distinct(target, approx_rsd).alias(name))
-    present = df
-    for c in cols:
-        present = present.filter(F.col(c).isNotNull())
-    return present.select(*keys, *cols).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
+    return df.select(*keys, *cols).distinct().groupBy(*keys).agg(F.count_if(present).alias(name))
 
 
 def distinct_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -176,9 +180,9 @@ def lookup(fact: DataFrame, dim: DataFrame, left_on: str, right_on: str, columns
 
 def join_on_time_grain(fine: DataFrame, coarse: DataFrame, fine_ts: str, coarse_ts: str, grain: str = "second", by: Sequence[str] = (), how: str = "full") -> DataFrame:
     """Join rows whose timestamps fall in the same ``grain`` (e.g. a reading to its second)."""
-    f = fine.withColumn("_grain", F.date_trunc(grain, F.col(fine_ts)).cast("timestamp_ntz"))
+    f = fine.withColumn("_grain", truncate_time(fine_ts, grain))
     c = coarse.select(*[F.col(k).alias(f"_c_{k}") for k in by], *[x for x in coarse.columns if x not in by]).withColumn(
-        "_c_grain", F.date_trunc(grain, F.col(coarse_ts)).cast("timestamp_ntz")
+        "_c_grain", truncate_time(coarse_ts, grain)
     )
     cond = F.col("_grain") == F.col("_c_grain")
     for k in by:

@@ -74,40 +74,40 @@ def daily_quartiles(values: DataFrame) -> DataFrame:
 
 
 def _values(spark: SparkSession, root: str) -> DataFrame:
-    """Channel values, checkpointed once: every statistic reads them in several passes."""
-    return materialize(channel_values(
+    """Channel values of the tables below ``root``."""
+    return channel_values(
         read_table(spark, root, "vibration_ab", ["machine_id", "date_ab", "value_a", "value_b", "received_at"]),
         read_table(spark, root, "vibration_c", ["machine_id", "date_c", "value_c"]),
         read_table(spark, root, "vibration_d", ["machine_id", "date_d", "value_d"]),
-    ))
+    )
 
 
 def run_channel_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return quartiles(_values(spark, root))
+    return quartiles(materialize(_values(spark, root)))
 
 
 def run_sensor_outliers(spark: SparkSession, root: str) -> DataFrame:
-    return outliers(_values(spark, root))
+    return outliers(materialize(_values(spark, root)))
 
 
 def run_outlier_counts(spark: SparkSession, root: str) -> DataFrame:
-    return outlier_counts(_values(spark, root))
+    return outlier_counts(materialize(_values(spark, root)))
 
 
 def run_channel_histograms(spark: SparkSession, root: str) -> DataFrame:
-    return histograms(_values(spark, root), GROUP)
+    return histograms(materialize(_values(spark, root)), GROUP)
 
 
 def run_channel_density(spark: SparkSession, root: str) -> DataFrame:
-    return densities(_values(spark, root), GROUP)
+    return densities(materialize(_values(spark, root)), GROUP)
 
 
 def run_channel_box_stats(spark: SparkSession, root: str) -> DataFrame:
-    return box_stats(_values(spark, root))
+    return box_stats(materialize(_values(spark, root)))
 
 
 def run_channel_daily_quartiles(spark: SparkSession, root: str) -> DataFrame:
-    return daily_quartiles(_values(spark, root))
+    return daily_quartiles(materialize(_values(spark, root)))
 
 
 def run_approx_channel_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -51,7 +51,7 @@ REGION_LABELS = (
 
 ERROR_GROUP_PREFIX = "90"
 EMERGENCY_VISIT_CODE = "ATU"  # outpatient activity: emergency visit without admission
-PUBLIC_SECTOR = "public"  # billing table to which the deny-list applies
+PRIVATE_SECTOR = "private"  # billing table to which the deny-list doesn't apply
 STAY_KEY = ("eta_num", "rsa_num")
 
 
@@ -87,9 +87,9 @@ def stays_by_facility(stays: DataFrame, deny_list: Sequence[str] = DEFAULT_DENY_
 
 
 def emergency_visit_rows(acts: DataFrame, deny_list: Sequence[str] = DEFAULT_DENY_LIST) -> DataFrame:
-    """Outpatient 'ATU' rows; public rows of denied facilities are left out, private rows all kept."""
-    denied_public = (F.col("sector") == PUBLIC_SECTOR) & F.col("eta_num").isin(list(deny_list))
-    return acts.filter((F.col("act_cod") == EMERGENCY_VISIT_CODE) & ~F.coalesce(denied_public, F.lit(False)))
+    """Outpatient 'ATU' rows; rows of denied facilities are left out, but for the private sector's."""
+    denied = (F.col("sector") != PRIVATE_SECTOR) & F.col("eta_num").isin(list(deny_list))
+    return acts.filter((F.col("act_cod") == EMERGENCY_VISIT_CODE) & ~F.coalesce(denied, F.lit(False)))
 
 
 def valid_procedures(procedures: DataFrame, stays: DataFrame, deny_list: Sequence[str] = DEFAULT_DENY_LIST) -> DataFrame:
@@ -130,7 +130,7 @@ def emergency_stays(stays: DataFrame, deny_list: Sequence[str] = DEFAULT_DENY_LI
 
 
 def emergency_visits(acts: DataFrame, stays: DataFrame, deny_list: Sequence[str] = DEFAULT_DENY_LIST) -> DataFrame:
-    """Per facility: nb_urg_ext emergency visits (public and private summed) beside nb_urg_hosp.
+    """Per facility: nb_urg_ext emergency visits (summed over both sectors) beside nb_urg_hosp.
 
     Both sides are aggregated before they meet, so the final join works on one row per facility.
     """
@@ -189,31 +189,15 @@ def stays_per_procedure(procedures: DataFrame, stays: DataFrame, deny_list: Sequ
 def approx_stays_per_facility(
     stays: DataFrame,
     deny_list: Sequence[str] = DEFAULT_DENY_LIST,
-    rsd: float = 0.01,
-    exact_below: int = 2000,
+    lg_k: int = 15,
 ) -> DataFrame:
-    """nb_sej_approx: HyperLogLog++ distinct stays per facility, exact for small facilities.
+    """nb_sej_approx: distinct stays per facility by a HyperLogLog sketch of up to 2**lg_k registers.
 
-    The sketch is partial-aggregated per task, so no stay key is shuffled for large facilities.
-    Facilities with fewer than ``exact_below`` valid rows (where a sketch collision would be a
-    large relative error) are recounted exactly, which costs little because their rows are few.
+    The sketch is partial-aggregated per task, so no stay key is shuffled. It keeps the hashes of small
+    facilities as they are, which makes those counts as good as exact.
     """
-    valid = valid_stays(stays, deny_list)
-    sketch = valid.groupBy("eta_num").agg(
-        F.approx_count_distinct("rsa_num", rsd).alias("approx"),
-        F.count(F.lit(1)).alias("rows"),
-    )
-    small = sketch.filter(F.col("rows") < exact_below).select("eta_num")
-    exact_small = (
-        valid.join(small, "eta_num", "left_semi")
-        .select(*STAY_KEY)
-        .distinct()
-        .groupBy("eta_num")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return sketch.join(exact_small, "eta_num", "left").select(
-        "eta_num", F.coalesce("exact", "approx").cast("bigint").alias("nb_sej_approx")
-    )
+    counted = F.hll_sketch_estimate(F.hll_sketch_agg("rsa_num", lg_k)).cast("bigint")
+    return valid_stays(stays, deny_list).groupBy("eta_num").agg(F.coalesce(counted, F.lit(0)).alias("nb_sej_approx"))
 
 
 def facility_activity_report(
@@ -565,7 +549,7 @@ GROUP BY eta_num
 EMERGENCY_VISITS_SQL = f"""
 WITH v AS (
   SELECT eta_num, sum(act_nbr) AS s FROM outpatient_acts
-  WHERE act_cod = 'ATU' AND NOT (sector = 'public' AND eta_num IN {_DENY_SQL})
+  WHERE act_cod = 'ATU' AND NOT (sector <> 'private' AND eta_num IN {_DENY_SQL})
   GROUP BY eta_num),
 h AS ({EMERGENCY_STAYS_SQL})
 SELECT coalesce(v.eta_num, h.eta_num) AS eta_num,
@@ -602,7 +586,7 @@ WITH st AS (
   FROM hospital_stays WHERE {_VALID_SQL} GROUP BY eta_num),
 v AS (
   SELECT eta_num, coalesce(sum(act_nbr), 0) AS nb_urg_ext FROM outpatient_acts
-  WHERE act_cod = 'ATU' AND NOT (sector = 'public' AND eta_num IN {_DENY_SQL}) GROUP BY eta_num),
+  WHERE act_cod = 'ATU' AND NOT (sector <> 'private' AND eta_num IN {_DENY_SQL}) GROUP BY eta_num),
 a AS (
   SELECT eta_num, coalesce(sum(nbr_exe_act), 0) AS nb_act FROM ({_VALID_PROCEDURES_SQL}) GROUP BY eta_num),
 k AS (

@@ -32,7 +32,7 @@ def score_probabilities(df: DataFrame, key: str, logits: str, classes: int = 3)
         key,
         *[F.get(p, i).alias(f"p{i}") for i in range(classes)],
         argmax(x).alias("predicted"),
-        binarize(F.get(F.col(logits).cast("array<double>"), 0)).alias("positive"),
+        binarize(F.get(x, 0)).alias("positive"),
     )
 
 
@@ -51,11 +51,16 @@ def score_distributions(df: DataFrame, scores: Sequence[str], facets: dict[str,
     return histograms(long, ["score"], bins)
 
 
-def classification_metrics(df: DataFrame, split: str, probs: str, target: str) -> DataFrame:
-    """Rows, accuracy (first largest probability at the target) and mean -ln p[target] per split."""
-    p_target = F.get(F.col(probs), F.col(target).cast("int"))
+def classification_metrics(df: DataFrame, split: str, logits: str, target: str) -> DataFrame:
+    """Rows, accuracy (first largest logit at the target) and mean -ln p[target] per split.
+
+    The logarithm comes from the logits, so it stays finite where a probability rounds to 0.
+    """
+    x = F.col(logits).cast("array<double>")
+    total = F.aggregate(x, F.lit(0.0), lambda acc, v: acc + F.exp(v - F.array_max(x)))
+    surprise = F.log(total) + F.array_max(x) - F.get(x, F.col(target).cast("int"))
     return df.groupBy(split).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.avg((argmax(probs) == F.col(target)).cast("double")).alias("accuracy"),
-        F.avg(-F.log(p_target)).alias("cross_entropy"),
+        F.avg((argmax(logits) == F.col(target)).cast("double")).alias("accuracy"),
+        F.avg(surprise).alias("cross_entropy"),
     )

@@ -17,12 +17,12 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions import TIME_TEXT_PATTERN, category_key, parse_time_text, truncate_time
+from quarry.functions import TIME_TEXT_PATTERN, category_key, micros_between, parse_time_text, truncate_time
 from quarry.operators.asof import AsOfSource, asof_join, next_time, previous_time, running_sum
 from quarry.operators.relational import drop_incomplete
 from quarry.session import work_path
@@ -118,12 +118,10 @@ def clean(consolidated: DataFrame) -> DataFrame:
 
 
 def feature_pipeline() -> Pipeline:
-    """Category index (most frequent first, ties alphabetical), one-hot without the last category,
-    and (x - mean) / sample standard deviation of the four channels (0 for a constant channel)."""
+    """Category index (most frequent first, ties alphabetical) and (x - mean) / sample standard deviation of the four channels (0 for a constant channel)."""
     return Pipeline(
         stages=[
             StringIndexer(inputCol="prog_mode", outputCol="prog_mode_idx", stringOrderType="frequencyDesc"),
-            OneHotEncoder(inputCols=["prog_mode_idx"], outputCols=["prog_mode_ohe"], dropLast=True),
             VectorAssembler(inputCols=["value_a", "value_b", "value_c", "value_d"], outputCol="channels"),
             StandardScaler(inputCol="channels", outputCol="scaled", withMean=True, withStd=True),
         ]
@@ -135,15 +133,23 @@ def with_prog_mode(clean_rows: DataFrame) -> DataFrame:
 
 
 def features(clean_rows: DataFrame, model: PipelineModel | None = None) -> tuple[DataFrame, PipelineModel]:
-    """Feature rows and the fitted pipeline (fit on ``clean_rows`` unless a model is given)."""
+    """Feature rows and the fitted pipeline (fit on ``clean_rows`` unless a model is given).
+
+    ``prog_mode_vec`` has an indicator for each category but the last, so none for a single one.
+    """
     base = with_prog_mode(clean_rows)
-    model = model or feature_pipeline().fit(base)
+    if model is None:
+        # Without rows there is nothing to fit; any one row then gives a model of the right shape.
+        one = "0D AS value_a, 0D AS value_b, 0D AS value_c, 0D AS value_d, '' AS prog_mode"
+        model = feature_pipeline().fit(clean_rows.sparkSession.range(1).selectExpr(one.split(", ")) if base.isEmpty() else base)
+    others = [F.lit(float(i)) for i in range(len(model.stages[0].labels) - 1)]
+    indicators = F.transform(F.array(*others).cast("array<double>"), lambda i: (i == F.col("prog_mode_idx")).cast("double"))
     scaled = vector_to_array(F.col("scaled"))
     out = model.transform(base).select(
         "machine_id",
         "date_ab",
         *[scaled[i].alias(f"scaled_{ch}") for i, ch in enumerate("abcd")],
-        vector_to_array(F.col("prog_mode_ohe")).alias("prog_mode_vec"),
+        indicators.alias("prog_mode_vec"),
         "prog_mode",
     )
     return out, model
@@ -178,9 +184,9 @@ def mode_durations(modes: DataFrame, bucket_hours: int = 24) -> DataFrame:
     spells = next_time(changes, ["machine_id"], "debut_prog_mode", name="until", bucket_hours=bucket_hours).filter(
         F.col("until").isNotNull()
     )
-    length = F.unix_micros(F.col("until").cast("timestamp")) - F.unix_micros(F.col("debut_prog_mode").cast("timestamp"))
+    length = micros_between("debut_prog_mode", "until")
     return spells.groupBy("machine_id", "programme", "mode").agg(
-        F.count(F.lit(1)).alias("spells"), F.sum(F.floor(length / 1_000_000)).cast("bigint").alias("seconds")
+        F.count(F.lit(1)).alias("spells"), F.floor(F.sum(length) / 1_000_000).cast("bigint").alias("seconds")
     )
 
 
@@ -193,7 +199,7 @@ def sensor_sessions(ab: DataFrame, gap_seconds: int = 60, bucket_hours: int = 24
     """
     readings = latest_readings(ab).drop("received_at")
     with_prev = previous_time(readings, ["machine_id"], "date_ab", "_prev", bucket_hours)
-    gap = F.unix_micros(F.col("date_ab").cast("timestamp")) - F.unix_micros(F.col("_prev").cast("timestamp"))
+    gap = micros_between("_prev", "date_ab")
     flagged = with_prev.withColumn("_start", F.when(F.col("_prev").isNull() | (gap > gap_seconds * 1_000_000), 1).otherwise(0))
     numbered = running_sum(flagged, ["machine_id"], "date_ab", "_start", "session", bucket_hours)
     return numbered.groupBy("machine_id", F.col("session").cast("int").alias("session")).agg(
@@ -408,8 +414,9 @@ def run_ingest_sensor_files(spark: SparkSession, root: str, out: str | None = No
 def run_merge_sensor_readings(spark: SparkSession, root: str, table: str | None = None, batch_hours: int = 24) -> DataFrame:
     """Merge all A/B rows into a reading table in arrival-time batches of ``batch_hours``.
 
-    Every batch part is written by one job (dynamic partition overwrite replaces only the parts
-    present, so rerunning it is idempotent), then the table is compacted to one row per reading.
+    New parts are added to those of earlier deliveries, and readers fold all parts to the latest version
+    of each reading. Deliveries can therefore share a day, come in any order or come again. At the end
+    the table is compacted to one row per reading.
     """
     table = (table or work_path(spark, "readings")).rstrip("/")
     raw = read_table(spark, root, "vibration_ab")
@@ -418,12 +425,7 @@ def run_merge_sensor_readings(spark: SparkSession, root: str, table: str | None
     per_batch = parts.groupBy("batch", "machine_id", "date_ab").agg(
         F.max(F.struct("received_at", "value_a", "value_b")).alias("_v")
     ).select("batch", "machine_id", "date_ab", "_v.value_a", "_v.value_b", "_v.received_at")
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        per_batch.write.mode("overwrite").partitionBy("batch").parquet(f"{table}/parts")
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    per_batch.write.mode("append").partitionBy("batch").parquet(f"{table}/parts")
     return compact_reading_table(spark, table, f"{table}/compacted")
 
 

@@ -55,13 +55,7 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark)}/quarry-work/{name}/{uuid.uuid4().hex}"
 
 
-def materialize(df, only_if_derived: bool = True):
-    """Checkpoint ``df`` (eagerly, to the checkpoint folder) so several later passes read it once
-    computed instead of recomputing it; with ``only_if_derived``, plans that are already a scan
-    or a checkpoint are returned as they are."""
-    if only_if_derived:
-        plan = df._jdf.queryExecution().optimizedPlan().toString()
-        if not any(op in plan for op in ("Aggregate", "Join", "Window", "Generate", "MapInPandas")):
-            return df
+def materialize(df):
+    """Compute ``df`` now and keep it in the checkpoint folder, for results that several passes read."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)

@@ -3,12 +3,13 @@
 Writing uses a header, no index column, RFC 4180 quote doubling and full-precision timestamps;
 reading binds the declared schema and allows quoted multi-line fields. NULL is written as the
 marker \\N (as PostgreSQL COPY and Hive do) and empty text as a quoted empty field (""), so the
-two stay distinct through a round trip; a text that is exactly \\N reads back as NULL.
+two stay distinct through a round trip. A text of backslashes and an N gets one more backslash.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 CSV_OPTIONS = {
@@ -17,6 +18,8 @@ CSV_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "nullValue": "\\N",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "encoding": "UTF-8",
@@ -26,6 +29,7 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with header CSV files."""
+    df = df.select([F.regexp_replace(f"`{c}`", r"^(\\+N)\z", r"\\$1").alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
@@ -37,7 +41,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     reader = spark.read.options(**{**CSV_OPTIONS, **options})
     if schema is not None:
         reader = reader.schema(schema).option("enforceSchema", "false")
-    return reader.csv(path)
+    df = reader.csv(path)
+    return df.select([F.regexp_replace(f"`{c}`", r"^\\(\\+N)\z", "$1").alias(c) if t == "string" else F.col(f"`{c}`") for c, t in df.dtypes])
 
 
 def run_export_csv_roundtrip(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

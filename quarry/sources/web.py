@@ -1,7 +1,7 @@
 """Fetching web pages and mirroring remote files as Spark jobs with caller-supplied clients.
 
-Fetching runs in ``mapInPandas`` over URL rows spread by a hash of their host, so requests to
-one host are grouped and each task can limit its own request rate. A failed fetch gives status 0
+Fetching runs in ``mapInPandas`` over URL rows dealt over all tasks, so that a host
+with most of the pages doesn't hold up the job; each task can limit its own request rate. A failed fetch gives status 0
 and an error text instead of failing the job. Results should be stored (``write``) before they
 are reused: a retried task fetches again.
 """
@@ -26,7 +26,7 @@ def fetch_pages(urls: DataFrame, fetcher_factory: Callable[[], Fetcher], partiti
     ``min_interval`` seconds are left between two requests of a task.
     """
     n = partitions or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = urls.select("url").repartition(n, F.parse_url("url", F.lit("HOST")))
+    spread = urls.select("url").repartition(n, "url")
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fetch = fetcher_factory()

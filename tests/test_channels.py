@@ -26,12 +26,12 @@ def test_channels_match_sql(spark, data_dir, folder, job, sql):
 
 
 def test_quartiles_and_outliers_by_hand(spark):
-    # A7/A8: 1, 2, 4, 7, 8, 100 give Q1 2.5 and Q3 7.75; only 100 is an outlier.
+    # 1, 2, 4, 7, 8, 100 give Q1 2.5 and Q3 7.75; only 100 is an outlier.
     vals = spark.createDataFrame([(1, "A", None, float(v)) for v in (1, 2, 4, 7, 8, 100)], "machine_id long, channel string, reading_ts timestamp_ntz, value double")
     q = channels.quartiles(vals).first()
     assert (q.q1, q.q3) == (2.5, 7.75)
     assert [r.value for r in channels.outliers(vals).collect()] == [100.0]
-    # D4: an IQR of 0 flags every value with inclusive fences and none without.
+    # An IQR of 0 flags every value with inclusive fences and none without.
     flat = spark.createDataFrame([(1, "A", None, 5.0)] * 4, vals.schema)
     assert channels.outliers(flat).count() == 4
     assert channels.outliers(flat, inclusive=False).count() == 0
@@ -56,7 +56,7 @@ def test_order_statistics_null_group_and_single_value(spark):
 
 
 def test_histogram_counts_sum_and_constant_group(spark):
-    # D19: values 0, 5, 10 in 2 bins give counts 1, 2; a constant group gets one bin.
+    # Values 0, 5, 10 in 2 bins give counts 1, 2; a constant group gets one bin.
     df = spark.createDataFrame([("a", 0.0), ("a", 5.0), ("a", 10.0), ("b", 3.0), ("b", 3.0)], "g string, value double")
     got = {(r.g, r.bin): r["count"] for r in channels.histograms(df, ["g"], bins=2).collect()}
     assert got == {("a", 1): 1, ("a", 2): 2, ("b", 1): 2}

@@ -37,7 +37,7 @@ def test_approx_stays_within_five_percent(spark, data_dir):
 
 
 def test_valid_stay_rules(spark):
-    # D5/D6: error code dropped, NULL code kept, denied facility dropped.
+    # Error code dropped, NULL code kept, denied facility dropped.
     stays = spark.createDataFrame(
         [("1", "a", "90Z00Z", 8, 5), ("1", "b", "01C031", 8, 5), ("1", "c", None, None, 5), ("750090011", "d", "01C031", 8, 5)],
         "eta_num string, rsa_num string, grg_ghm string, ent_mod int, ent_prv int",
@@ -48,9 +48,9 @@ def test_valid_stay_rules(spark):
 
 
 def test_one_row_per_facility_for_visits(spark):
-    # D8: public and private visits of one facility are summed into one row.
+    # Visits of one facility in both sectors are summed into one row.
     acts = spark.createDataFrame(
-        [("5", "ATU", 2, "public"), ("5", "ATU", 3, "private"), ("5", "ACE", 9, "public")],
+        [("5", "ATU", 2, "state"), ("5", "ATU", 3, "private"), ("5", "ACE", 9, "state")],
         "eta_num string, act_cod string, act_nbr int, sector string",
     )
     stays = spark.createDataFrame([("5", "s1", "01", 8, 5)], "eta_num string, rsa_num string, grg_ghm string, ent_mod int, ent_prv int")

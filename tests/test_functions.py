@@ -8,7 +8,7 @@ from quarry.sources import csv_io
 
 
 def test_text_functions(spark):
-    # D12, D13: greedy and non-greedy bracket removal; no-break spaces separate words.
+    # Greedy and non-greedy bracket removal; no-break spaces separate words.
     df = spark.createDataFrame([("a (b) c (d) e", "a b c \n", "Background##x##Methods##y")], "t string, w string, h string")
     r = df.select(
         qf.strip_brackets("t").alias("greedy"),
@@ -42,7 +42,7 @@ def test_key_and_value_functions(spark):
 
 
 def test_relational_helpers(spark):
-    # D6: prefix and deny-list filters keep NULLs.
+    # Prefix and deny-list filters keep NULLs.
     df = spark.createDataFrame(
         [("90A", "x", 1, None, "no conclusion"), (None, "y", 2, 5, "text"), ("01B", None, 3, None, None)],
         "code string, fac string, n int, m int, s string",
@@ -66,7 +66,7 @@ def test_relational_helpers(spark):
 
 
 def test_csv_dialects(spark, scratch_dir):
-    # S4: a semicolon-separated ISO-8859-1 file with accented names (made up for the test).
+    # A semicolon-separated ISO-8859-1 file with accented names (made up for the test).
     path = f"{scratch_dir}/regions.csv"
     with open(path, "wb") as f:
         f.write("num;nom\n1;Île-de-France\n2;Bretagne\n".encode("latin-1"))

@@ -54,7 +54,7 @@ def test_csv_roundtrip_is_exact(spark, data_dir, scratch_dir):
 
 
 def test_csv_null_and_empty_survive(spark, scratch_dir):
-    # D20: a quote, a newline, a non-ASCII letter, an empty text and a NULL.
+    # A quote, a newline, a non-ASCII letter, an empty text and a NULL.
     df = spark.createDataFrame([(1, 'a "q"\nb, é'), (2, ""), (3, None)], "id long, t string")
     csv_io.write_csv(df, f"{scratch_dir}/x")
     back = csv_io.read_csv(spark, f"{scratch_dir}/x", df.schema)

@@ -8,7 +8,7 @@ from quarry.plans import episodes, prices, scores, translations
 
 
 def test_band_rewards_and_returns(spark):
-    # F21/A15: states 36, 37, 39, 40 give -1, 1, 1, -1 and return 0; NULL and NaN give -1.
+    # States 36, 37, 39, 40 give -1, 1, 1, -1 and return 0; NULL and NaN give -1.
     t = dt.datetime(2021, 1, 1)
     rows = [("r", dt.date(2021, 1, 1), 1, t + dt.timedelta(seconds=i), i, s) for i, s in enumerate([36.0, 37.0, 39.0, 40.0])]
     rows += [("r", dt.date(2021, 1, 1), 2, t, 9, None), ("r", dt.date(2021, 1, 1), 2, t, 10, float("nan"))]
@@ -31,7 +31,7 @@ def test_best_checkpoint_ties_go_to_earliest(spark):
 
 
 def test_prices_sorted_with_changes_and_windows(spark):
-    # D18: closes 12, 11, 9 listed newest first; volume with thousands separators.
+    # Closes 12, 11, 9 listed newest first; volume with thousands separators.
     raw = spark.createDataFrame([("01/03/2021", "9", "1,234,567"), ("01/02/2021", "11", "1"), ("01/01/2021", "12", "2")], "Date string, Close string, Volume string")
     q = prices.parse_quotes(raw, numeric=("Close", "Volume")).withColumn("k", F.lit(1))
     got = prices.prepare_prices(q, "k", "Date", "Close", size=2).orderBy("Date").collect()
@@ -44,7 +44,7 @@ def test_softmax_argmax_and_probabilities(spark):
     df = spark.createDataFrame([(1, [0.4, 0.4, 0.2]), (2, [0.0, float("nan"), 0.1]), (3, [1.0, None, 2.0]), (4, [1.0]), (5, None)], "id long, x array<double>")
     got = {r.id: r for r in scores.score_probabilities(df, "id", "x").collect()}
     assert got[1].predicted == 0 and math.isclose(got[1].p0 + got[1].p1 + got[1].p2, 1.0)
-    assert got[3].p0 is None and got[3].predicted is None and got[3].positive == 1
+    assert got[3].p0 is None and got[3].predicted is None and got[3].positive == 0
     assert got[4].predicted is None and got[5].positive == 0
     row = df.filter("id = 1").select(softmax("x").alias("p"), argmax("x").alias("a")).first()
     assert row.a == 0 and math.isclose(sum(row.p), 1.0)
@@ -58,7 +58,7 @@ def test_compare_models_levels_sum_to_rows(spark):
 
 
 def test_unwrap_dict_value(spark):
-    # D16: made-up translation payloads for the test.
+    # Made-up translation payloads for the test.
     df = spark.createDataFrame([("[{'k': 'hello'}]",), ("plain",), ("[{'k': 'it's'}]",), (None,)], "t string")
     assert [r[0] for r in df.select(unwrap_dict_value("t")).collect()] == ["hello", None, "it's", None]
 
@@ -70,6 +70,6 @@ def test_backfill_falls_back_to_original(spark):
 
 
 def test_classification_metrics(spark):
-    df = spark.createDataFrame([("train", [0.7, 0.2, 0.1], 0), ("train", [0.1, 0.8, 0.1], 2)], "split string, probs array<double>, target int")
-    r = scores.classification_metrics(df, "split", "probs", "target").first()
+    df = spark.createDataFrame([("train", [math.log(p) for p in (0.7, 0.2, 0.1)], 0), ("train", [math.log(p) for p in (0.1, 0.8, 0.1)], 2)], "split string, logits array<double>, target int")
+    r = scores.classification_metrics(df, "split", "logits", "target").first()
     assert r.rows == 2 and r.accuracy == 0.5 and math.isclose(r.cross_entropy, (-math.log(0.7) - math.log(0.1)) / 2)

@@ -8,10 +8,12 @@ from quarry.operators.windows import stack_bands, trailing_windows, with_positio
 
 
 def test_sum_and_distinct_by_drop_null_keys(spark):
-    # D6: NULL keys are dropped, an all-NULL group sums to 0.
+    # NULL keys are dropped, an all-NULL group sums to 0.
     df = spark.createDataFrame([("a", 1, "x"), ("a", None, "x"), ("b", None, "y"), (None, 5, "z")], "k string, v int, s string")
     assert {r.k: r.v for r in rel.sum_by(df, ["k"], ["v"]).collect()} == {"a": 1, "b": 0}
-    assert {r.k: r.n_distinct for r in rel.count_distinct_by(df, ["k"], ["s"]).collect()} == {"a": 1, "b": 1, None: 1}
+    assert {r.k: r.n_distinct for r in rel.count_distinct_by(df, ["k"], ["s"]).collect()} == {"a": 1, "b": 1}
+    assert {r.k: r.n_distinct for r in rel.count_distinct_by(df, ["k"], ["v"]).collect()} == {"a": 1, "b": 0}
+    assert {r.k: r.v for r in rel.count_by(df, ["k"], ["v"]).collect()} == {"a": 1, "b": 0}
 
 
 def test_null_safe_left_join_and_lookup(spark):

@@ -13,7 +13,7 @@ def _length_model():
 
 
 def test_encode_pairs_pad_and_truncate(spark):
-    # D17: every encoding has length 100; long pairs are cut longest-first.
+    # Every encoding has length 100; long pairs are cut longest-first.
     long_a = " ".join(f"a{i}" for i in range(150))
     df = spark.createDataFrame([(1, long_a, "b c"), (2, "x", None), (3, None, None)], "id long, p string, h string")
     rows = {r.id: r for r in text_models.encode_texts(df, "p", "h").collect()}
