@@ -90,7 +90,7 @@ def test_clean_drops_nan_rows(spark):
 
 
 def test_feature_categories_and_scaling(spark):
-    # M1/M2/M4 and D3: ('1','12') and ('11','2') stay apart; frequency order with alphabetical ties.
+    # ('1','12') and ('11','2') stay apart; frequency order with alphabetical ties.
     ts = _t(1)
     vals = [1.0, 2.0, 3.0, 6.0]
     modes = [("1", "12"), ("11", "2"), ("2", "1"), ("2", "1")]
