@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-SLICE_UNITS = 8 << 20
+SLICE_UNITS = 2 << 20
 
 # From the values of some rows (None for null) to one sequence per new column.
 Compute = Callable[[list], Sequence]

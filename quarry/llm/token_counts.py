@@ -19,7 +19,7 @@ from quarry.llm.byte_pairs import SPLIT, multilingual_ranks, read_ranks
 from quarry.sources.tables import read_table
 
 COUNT_BITS = 24
-KNOWN_PIECES = 1_000_000
+KNOWN_PIECES = 250_000
 
 
 class UnigramCounter:

@@ -31,7 +31,7 @@ SYMBOLS = 64
 OFFSETS = [(a, b) for b in range(2, REACH) for a in range(1, b)]
 EDGE = "\"'.,;:!?()[]{}<>*_-"
 SPACED = re.compile(r"(?<!\S)(?:\S ){3,}\S(?!\S)")  # "l i k e  t h i s"
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 200_000
 
 
 def words_in(text: str) -> list[str]:

@@ -6,7 +6,7 @@ import numpy as np
 from xxhash import xxh3_64_intdigest
 
 MIX = np.uint64(0x9E3779B97F4A7C15)
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 250_000  # some 50 MB
 
 
 class WordHashes(dict):
