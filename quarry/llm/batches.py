@@ -14,8 +14,8 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 SLICE_UNITS = 2 << 20
 
-# From the values of some rows (None for null) to one sequence per new column.
-Compute = Callable[[list], Sequence]
+# From the values of some rows (a list with None for null, or an Arrow array) to one sequence per new column.
+Compute = Callable[[list | pa.Array], Sequence]
 
 
 def slices(batch: pa.RecordBatch, column: str, units: int = SLICE_UNITS) -> Iterator[pa.RecordBatch]:
@@ -31,10 +31,11 @@ def slices(batch: pa.RecordBatch, column: str, units: int = SLICE_UNITS) -> Iter
         yield batch.slice(start, end - start)
 
 
-def add_columns(df: DataFrame, value: Column, fields: str, make: Callable[[], Compute]) -> DataFrame:
+def add_columns(df: DataFrame, value: Column, fields: str, make: Callable[[], Compute], as_arrow: bool = False) -> DataFrame:
     """Add the columns ``fields`` (a DDL schema), computed from ``value``.
 
-    ``make`` runs once in each task and returns the function that computes the columns. Columns of
+    ``make`` runs once in each task and returns the function that computes the columns, from an Arrow
+    array if ``as_arrow`` is set. Columns of
     ``df`` pass through whatever their names; a new column replaces one of the same name.
     """
     added = T.StructType.fromDDL(fields)
@@ -46,7 +47,7 @@ def add_columns(df: DataFrame, value: Column, fields: str, make: Callable[[], Co
         compute = make()
         for batch in batches:
             for part in slices(batch, "value"):
-                columns = compute(part["value"].to_pylist())
+                columns = compute(part["value"] if as_arrow else part["value"].to_pylist())
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, types)]
                 new = pa.StructArray.from_arrays(arrays, added.names)
                 yield pa.RecordBatch.from_arrays([part["record"], new], ["record", "added"])

@@ -15,6 +15,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ class BytePairs:
     def __init__(self, ranks: bytes, split: str = SPLIT):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.by_rank = pa.array(map(self.tokens.get, range(max(self.tokens, default=-1) + 1)), pa.binary())
         self.pieces = regex.compile(split).findall
         self.known: dict[str, tuple[int, ...]] = {}
         self.short = lru_cache(150_000)(self._halves)
@@ -53,6 +55,14 @@ class BytePairs:
     def decode(self, ids) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
 
+    def decode_lists(self, lists: pa.ListArray) -> pa.Array:
+        """The bytes of each list of ids, without a Python object for every id; a null list has none."""
+        tokens = self.by_rank.take(lists.flatten())
+        if tokens.null_count:
+            raise ValueError("some ids are not in the vocabulary")
+        ends = np.cumsum([0, *pc.fill_null(lists.value_lengths(), 0).to_pylist()])
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens), pa.scalar(b"", pa.binary()))
+
     def encode_piece(self, piece: bytes) -> tuple[int, ...]:
         return (self.ranks[piece],) if piece in self.ranks else self._halves(piece)
 
@@ -137,9 +147,9 @@ def add_decoded(coded: DataFrame, ranks_path: str, ids_col: str = "token_ids", b
 
     def make():
         coder = shared_coder(ranks.value)
-        return lambda lists: [[coder.decode(ids or ()) for ids in lists]]
+        return lambda lists: [coder.decode_lists(lists)]
 
-    return add_columns(coded, F.col(ids_col), f"`{bytes_col}` binary", make)
+    return add_columns(coded, F.col(ids_col), f"`{bytes_col}` binary", make, as_arrow=True)
 
 
 def token_digests(docs: DataFrame, ranks_path: str) -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -47,3 +48,12 @@ def test_token_counts_equal_a_search_over_all_splits(ranks):
     pick = random.Random(4)
     texts = ["".join(pick.choice("theaning s1é.") for _ in range(60)) for _ in range(200)]
     assert counter.count(texts) == [sum(best(p.encode())[1] for p in counter.pieces(t)) for t in texts]
+
+
+def test_lists_of_ids_decode_like_single_ones(ranks):
+    coder = byte_pairs.shared_coder(ranks)
+    lists = pa.array([[1], coder.encode("héllo wörld"), None, [], coder.encode("x  y\n")], pa.list_(pa.int32()))[1:]
+    assert coder.decode_lists(lists).to_pylist() == ["héllo wörld".encode(), b"", b"", b"x  y\n"]
+    assert coder.decode_lists(lists[:0]).to_pylist() == []
+    with pytest.raises((ValueError, IndexError)):
+        coder.decode_lists(pa.array([[10**6]], pa.list_(pa.int32())))
