@@ -128,6 +128,12 @@ def series_by(df: DataFrame, key: str, t: str, value: str) -> DataFrame:
     return df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(t).alias("t"), F.col(value).alias("v")))).alias("series"))
 
 
+def wide_series(df: DataFrame, key: str, t: str, value: str, keys: Sequence) -> DataFrame:
+    """One row per ``t`` with a column for each of ``keys``: its value then, the largest if it has several
+    and NULL if it has none. Times are kept even if none of ``keys`` has a value."""
+    return df.groupBy(t).pivot(key, list(keys)).agg(F.max(value))
+
+
 def rank_within(df: DataFrame, by: Sequence[str], order: Sequence[Column]) -> Column:
     """Zero-based row number inside each ``by`` group (for bounded groups only)."""
     return (F.row_number().over(Window.partitionBy(*by).orderBy(*order)) - 1).cast("int")

@@ -24,6 +24,13 @@ def test_null_safe_left_join_and_lookup(spark):
     assert {r.v: r.w for r in rel.lookup(left, right, "k", "k", ["w"]).collect()} == {1: None, 2: "x"}
 
 
+def test_wide_series_has_a_column_for_each_key(spark):
+    df = spark.createDataFrame([(1, "a", 5), (1, "b", 7), (2, "a", None), (2, "c", 9), (1, "a", 6), (3, None, 1)], "t int, k string, v int")
+    got = rel.wide_series(df, "k", "t", "v", ["b", "a"])
+    assert got.columns == ["t", "b", "a"]
+    assert sorted(map(tuple, got.collect())) == [(1, 7, 6), (2, None, None), (3, None, None)]
+
+
 def test_join_on_time_grain(spark):
     t = dt.datetime(2021, 3, 1, 0, 0, 1)
     fine = spark.createDataFrame([(1, t + dt.timedelta(milliseconds=300)), (1, t + dt.timedelta(seconds=5))], "m long, ts timestamp_ntz")
