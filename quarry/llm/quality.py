@@ -8,19 +8,24 @@ that no language label is needed to judge it.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import add_columns
+from quarry.llm.batches import add_columns, slices
+from quarry.session import work_path
 from quarry.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
 CHUNK = 1 << 20
+SUMMED_WORDS = 250_000  # some 50 MB
+SUMMED_CHARS = 64 << 20
 CLASSES = ["white space", "lower case", "upper case", "other letter", "digit", "punctuation", "symbol or other"]
 
 
@@ -68,15 +73,19 @@ def base_counts(text: str) -> tuple[int, int, int, int, int]:
     return len(words), chars, sum(map(text.count, SYMBOLS)), len(lines) - len(set(lines)), repeated_words(words)
 
 
-def histograms(text: str, common: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Counts of character classes, and of the common words with all other words in the last place."""
+def class_counts(text: str) -> np.ndarray:
     classes = np.zeros(len(CLASSES), np.int64)
     for start in range(0, len(text), CHUNK):
         codes = np.frombuffer(text[start : start + CHUNK].encode("utf-32-le"), np.uint32)
         classes += np.bincount(CLASS_OF[codes], minlength=len(CLASSES))
+    return classes
+
+
+def histograms(text: str, common: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of character classes, and of the common words with all other words in the last place."""
     counts = Counter(words_of(text.lower()))
     words = np.fromiter(map(counts.get, common, repeat(0)), np.int64, len(common))
-    return classes, np.append(words, counts.total() - words.sum())
+    return class_counts(text), np.append(words, counts.total() - words.sum())
 
 
 def jensen_shannon(counts: np.ndarray, profiles: np.ndarray) -> np.ndarray:
@@ -104,36 +113,64 @@ class Profiles:
         return tuple(each[:, each.sum(axis=0).argmin()].tolist())
 
 
-def common_words(docs: DataFrame, per_language: int, sample_rows: int) -> list[bytes]:
-    """Each language's commonest words in about ``sample_rows`` texts, chosen by a hash."""
-    share = min(1.0, sample_rows / max(docs.count(), 1))
-    chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    counts: dict[str, Counter] = {}
-    for row in chosen.toLocalIterator():
-        counts.setdefault(row["lang"], Counter()).update(words_of(row["text"].lower()))
-    return sorted({word for c in counts.values() for word, _ in sorted(c.items(), key=lambda x: (-x[1], x[0]))[:per_language]})
+def language_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (lang, class, word, n) with how often each class or word occurs in the texts of a language.
 
-
-def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 50, sample_rows: int = 4000) -> Profiles:
-    """Histograms of all texts of each language.
-
-    Which words count as common is read from a sample of ``sample_rows`` texts; how common they are,
-    from all texts. Rows without a text or language are left out.
+    Sums are passed on whenever they hold many words or come from much text, so that memory is bounded.
     """
-    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
-    common = common_words(known, per_language, sample_rows)
-
-    def make():
-        return lambda texts: list(zip(*([c.tolist() for c in histograms(text, common)] for text in texts)))
-
-    counted = add_columns(known, F.col("text"), "classes array<long>, words array<long>", make)
-    cells = counted.select("lang", F.posexplode(F.concat("classes", "words")).alias("cell", "n")).where("n > 0")
-    sums = cells.groupBy("lang", "cell").agg(F.sum("n").alias("n")).collect()  # languages x common words
-    languages = {lang: i for i, lang in enumerate(sorted({row["lang"] for row in sums}))}
-    table = np.zeros((len(languages), len(CLASSES) + len(common) + 1))
-    for row in sums:
-        table[languages[row["lang"]], row["cell"]] = row["n"]
-    return Profiles(common, table[:, : len(CLASSES)], table[:, len(CLASSES) :])
+    classes: dict[str, np.ndarray] = {}
+    words: dict[str, Counter] = {}
+    chars = 0
+
+    def passed_on() -> Iterator[pa.RecordBatch]:
+        for lang, counts in words.items():
+            places, n = range(len(CLASSES)), len(CLASSES) + len(counts)
+            columns = [[lang] * n, [*places, *repeat(None, len(counts))], [*repeat(None, len(CLASSES)), *counts], [*classes[lang].tolist(), *counts.values()]]
+            kinds = [pa.string(), pa.int32(), pa.binary(), pa.int64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)], ["lang", "class", "word", "n"])
+
+    for batch in batches:
+        for part in slices(batch, "text"):
+            for lang, text in zip(part["lang"].to_pylist(), part["text"].to_pylist()):
+                classes[lang] = classes.get(lang, 0) + class_counts(text)
+                words.setdefault(lang, Counter()).update(words_of(text.lower()))
+                chars += len(text)
+            if chars > SUMMED_CHARS or sum(map(len, words.values())) > SUMMED_WORDS:
+                yield from passed_on()
+                classes, words, chars = {}, {}, 0
+    yield from passed_on()
+
+
+def language_profiles(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", per_language: int = 50) -> Profiles:
+    """Histograms of all texts of each language, with the ``per_language`` commonest words of each.
+
+    Rows without a text or language are left out.
+    """
+    spark = docs.sparkSession
+    known = docs.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).where("text IS NOT NULL AND lang IS NOT NULL")
+    path, schema = work_path(spark, "word-counts"), "lang string, class int, word binary, n long"
+    known.mapInArrow(language_sums, schema).where("n > 0").groupBy("lang", "class", "word").agg(F.sum("n").alias("n")).write.parquet(path)
+    sums = spark.read.schema(schema).parquet(path)
+
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word"))
+    top = sums.where("word IS NOT NULL").withColumn("rank", rank).where(F.col("rank") <= per_language).select("word").distinct()
+    common = sorted(bytes(row["word"]) for row in top.collect())  # at most languages x per_language
+    totals = sums.groupBy("lang", "class").agg(F.sum("n").alias("n")).collect()  # without a class: all words
+    chosen = spark.createDataFrame([(word,) for word in common], "word binary")
+    cells = sums.join(F.broadcast(chosen), "word").select("lang", "word", "n").collect()  # languages x common words
+
+    languages = {lang: i for i, lang in enumerate(sorted({row["lang"] for row in totals}))}
+    places = {word: i for i, word in enumerate(common)}
+    classes, words = np.zeros((len(languages), len(CLASSES))), np.zeros((len(languages), len(common) + 1))
+    for row in cells:
+        words[languages[row["lang"]], places[bytes(row["word"])]] = row["n"]
+    for row in totals:
+        i = languages[row["lang"]]
+        if row["class"] is None:
+            words[i, -1] = row["n"] - words[i].sum()
+        else:
+            classes[i, row["class"]] = row["n"]
+    return Profiles(common, classes, words)
 
 
 def add_quality(

@@ -51,6 +51,25 @@ def test_quality_verdicts_follow_labels(spark, data_dir):
     assert rates[1] > 0.95 and rates[0] < 0.1
 
 
+def test_profiles_know_the_words_of_rare_languages(spark):
+    # Made-up words: one large language, and thirty with a single text each.
+    docs = spark.range(20_000).selectExpr("concat('big words ', id) AS text", "'big' AS lang")
+    docs = docs.union(spark.range(30).selectExpr("concat('Rare', id, ' rare', id, ' once', id) AS text", "concat('rare', id) AS lang"))
+    found = quality.language_profiles(docs, per_language=2)
+    assert {b"big", b"words"} | {f"{w}{i}".encode() for w in ("rare", "once") for i in range(30)} == set(found.common)
+    large = found.words[0]
+    assert large[found.common.index(b"big")] == 20_000 == large[-1] and large.sum() == 60_000
+
+
+def test_profiles_are_the_sums_of_all_histograms(spark):
+    texts = [("en", "The cat, the DOG"), ("en", "a cat\n12 $"), ("de", "die Katze é"), ("de", ""), ("none", "")]
+    found = quality.language_profiles(spark.createDataFrame(texts, "lang string, text string"), per_language=3)
+    for i, lang in enumerate(["de", "en"]):
+        classes, words = map(sum, zip(*(quality.histograms(text, found.common) for name, text in texts if name == lang)))
+        assert found.classes[i].tolist() == classes.tolist() and found.words[i].tolist() == words.tolist()
+    assert len(found.classes) == 2
+
+
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><body class="has-nav"><header>Site name</header>
 <div id="cookie-notice">We use cookies here</div><!-- <p>no</p> --><div><h2>My  title</h2><p>First <a href="x>y">link</a> a &lt; b.
 <div class="ad">buy this now</div><p>Second&nbsp;one<br>more<form>send us mail</form><ul><li>item</li></ul></div>
