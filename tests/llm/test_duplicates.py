@@ -90,3 +90,16 @@ def test_passages_with_changed_words_are_found(spark):
     assert sorted(r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()) == [3, 4, 5]
     shares = contamination.find_passages(docs, benchmark).agg(F.min("share"), F.max("share"), F.max("item_id")).first()
     assert tuple(shares) == (0.8, 1.0, 7)
+
+
+def test_short_benchmark_items_and_excerpts(spark):
+    # Made-up words.
+    long = [f"w{i}" for i in range(40)]
+    excerpts = [" ".join(["x", *long[9:end], "y"]) for end in (22, 21)]
+    texts = ["so Seven times, eight is what?", "seven times and eight is", *excerpts, "seventimes eight is", "Yes"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = [(1, "seven times eight is"), (2, " ".join(long)), (3, "yes!"), (4, "?"), (5, "a b c d e f g h")]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = contamination.find_passages(docs, benchmark).join(docs.select("doc_id", *contamination.text_key("text")), contamination.KEY)
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(0, 1), (2, 2), (5, 3)]
+    assert sorted(r.doc_id for r in contamination.drop_contaminated(docs, benchmark).collect()) == [1, 3, 4]
