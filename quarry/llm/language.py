@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import add_columns
@@ -93,22 +93,20 @@ class LanguageFilters:
 
 
 def fit_language_filters(labelled: DataFrame, per_language: int = 1000, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
-    """Learn from about ``per_language`` texts of each language (at most 64), chosen by a hash.
+    """Learn from at most ``per_language`` different texts of each language (at most 64), chosen by a hash.
 
-    Rows without a text or language are left out.
+    Copies of a text count once. Rows without a text or language are left out.
     """
     rows = labelled.where(F.col(text_col).isNotNull() & F.col(lang_col).isNotNull()).select(
-        F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash")
     )
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
-    if not counts:
-        return LanguageFilters.fit({})
-    if len(counts) > 64:
-        raise ValueError(f"{len(counts)} languages; a mask has 64 bits")
-    share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, per_language / n))])
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share[F.col("lang")] * 1_000_000)
-    texts: dict[str, list[str]] = {lang: [] for lang in counts}
-    for row in chosen.toLocalIterator():
+    texts: dict[str, list[str]] = {row["lang"]: [] for row in rows.select("lang").distinct().collect()}
+    if len(texts) > 64:
+        raise ValueError(f"{len(texts)} languages; a mask has 64 bits")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    sample = rows.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").select("lang", "text").distinct()
+    for row in sample.toLocalIterator():
         texts[row["lang"]].append(row["text"])
     return LanguageFilters.fit(texts)
 

@@ -14,6 +14,16 @@ def test_language_of_held_out_documents(spark, data_dir):
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_languages_are_learned_from_different_texts(spark, monkeypatch):
+    docs = spark.range(2000).selectExpr("concat('l', id % 5) AS lang", "if(id < 1000, 'copy', concat('text ', id)) AS text")
+    docs = docs.union(spark.range(500).selectExpr("concat('copies', id % 5)", "'copy'"))
+    monkeypatch.setattr(language.LanguageFilters, "fit", lambda texts: texts)
+    found = language.fit_language_filters(docs, per_language=20)
+    assert {lang: (len(texts), len(set(texts))) for lang, texts in found.items()} == {
+        f"{name}{i}": (n, n) for name, n in (("l", 20), ("copies", 1)) for i in range(5)
+    }
+
+
 def test_texts_without_letters_have_no_language():
     filters = language.LanguageFilters.fit({"en": ["the cat and the dog"], "de": ["der Hund und die Katze"]})
     assert filters.predict("The dog.")[0] == "en" and filters.predict("die KATZE")[0] == "de"
