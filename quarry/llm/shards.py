@@ -23,16 +23,37 @@ def record_size(text_col: str = "text"):
     return F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 16
 
 
+def with_ties(docs: DataFrame, text_col: str, seed: int, bucket_bytes: int) -> DataFrame:
+    """Rows (tie, record) with a seeded hash that also differs between the copies of a row.
+
+    Copies are counted, not moved: one of each row is made into all of them again, by many tasks.
+    """
+    spark = docs.sparkSession
+    rows = docs.select(F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns]).alias("tie"), F.struct("*").alias("record"))
+    path = work_path(spark, "repeated-rows")  # stored, so that Spark knows how few there are
+    rows.groupBy("tie").agg(F.count("*").alias("n")).where("n > 1").select("tie").write.parquet(path)
+    repeated = spark.read.schema("tie long").parquet(path)
+
+    counted = rows.join(repeated, "tie", "left_semi").groupBy("tie", "record").agg(F.count("*").alias("n"))
+    step = F.floor(F.lit(bucket_bytes) / record_size(f"record.`{text_col}`")).cast("long") + 1  # about a bucket for each task
+    parts = counted.withColumn("step", step).withColumn("start", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1, F.col("step"))))
+    parts = parts.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "tie", "start")
+    last = F.least(F.col("start") + F.col("step"), F.col("n")) - 1
+    copies = parts.select("tie", "record", F.explode(F.sequence("start", last, F.lit(1).cast("long"))).alias("copy"))
+    copies = copies.select(F.xxhash64("tie", "copy").alias("tie"), "record")
+    return rows.join(repeated, "tie", "left_anti").select("tie", "record").union(copies)
+
+
 def write_shuffled(docs: DataFrame, path: str, text_col: str = "text", seed: int = 17, bucket_bytes: int = 32 << 20) -> DataFrame:
     """Write the records to ``path`` in random order and return them as (bucket, position, record).
 
-    ``position`` counts from 0 in each bucket. Equal rows hash alike; their number is taken to fit a
-    bucket. The order depends on the rows and the seed only, not on partitions or retries.
+    ``position`` counts from 0 in each bucket. Equal rows spread over the buckets like others.
+    The order depends on the rows and the seed only, not on partitions or retries.
     """
     total = docs.agg(F.sum(record_size(text_col))).first()[0] or 0
     buckets = int(total // bucket_bytes) + 1
-    tie = F.xxhash64(F.lit(seed), *[F.col(f"`{c}`") for c in docs.columns])
-    rows = docs.select(F.pmod(F.xxhash64(tie), F.lit(buckets)).cast("int").alias("bucket"), tie.alias("tie"), F.struct("*").alias("record"))
+    bucket = F.pmod(F.xxhash64("tie"), F.lit(buckets)).cast("int")
+    rows = with_ties(docs, text_col, seed, bucket_bytes).select(bucket.alias("bucket"), "tie", "record")
 
     def shuffle(table: pa.Table) -> pa.Table:
         table = table.take(pc.sort_indices(table, [("tie", "ascending")]))  # the same start after a retry

@@ -109,3 +109,12 @@ def test_shards_are_even_gapless_and_repeatable(spark, scratch_dir):
     assert all(s == list(range(len(s))) for s in slots.values()) and {len(s) for s in slots.values()} == {143, 144}
     order = [r.doc_id for r in sorted(runs[0], key=lambda r: (r.slot, r.shard))]
     assert sum(a < b for a, b in zip(order, order[1:])) in range(420, 580)
+
+
+def test_copies_of_a_row_spread_over_the_buckets(spark, scratch_dir):
+    docs = spark.range(3000).selectExpr("if(id % 3 = 0, 'one text of many copies', concat('text number ', id)) AS text", "id % 3 = 0 AS copy")
+    runs = [shards.write_shuffled(d, f"{scratch_dir}/{k}", bucket_bytes=10_000) for k, d in enumerate((docs, docs.repartition(5)))]
+    copies = Counter(r.bucket for r in runs[0].where("record.copy").collect())
+    assert copies.total() == 1000 and len(copies) > 8 and max(copies.values()) < 200
+    assert sorted(runs[0].collect()) == sorted(runs[1].collect())
+    assert sorted(runs[0].select("record.*").collect()) == sorted(docs.collect())
