@@ -13,6 +13,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 SLICE_UNITS = 2 << 20
+# Python and the JVM each hold a few batches for every task.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
 
 # From the values of some rows (a list with None for null, or an Arrow array) to one sequence per new column.
 Compute = Callable[[list | pa.Array], Sequence]
@@ -31,29 +33,38 @@ def slices(batch: pa.RecordBatch, column: str, units: int = SLICE_UNITS) -> Iter
         yield batch.slice(start, end - start)
 
 
-def add_columns(df: DataFrame, value: Column, fields: str, make: Callable[[], Compute], as_arrow: bool = False) -> DataFrame:
+def add_columns(df: DataFrame, value: Column | str, fields: str, make: Callable[[], Compute], as_arrow: bool = False, without: Sequence[str] = ()) -> DataFrame:
     """Add the columns ``fields`` (a DDL schema), computed from ``value``.
 
     ``make`` runs once in each task and returns the function that computes the columns, from an Arrow
-    array if ``as_arrow`` is set. Columns of
-    ``df`` pass through whatever their names; a new column replaces one of the same name.
+    array if ``as_arrow`` is set. Columns of ``df`` pass through whatever their names, but for those
+    ``without``; a new column replaces one of the same name. A value named by its column, or by its path in
+    a struct, goes to Python once and not beside its row.
     """
     added = T.StructType.fromDDL(fields)
-    rows = df.select(F.struct("*").alias("record"), value.alias("value"))
-    schema = T.StructType().add("record", rows.schema["record"].dataType).add("added", added)
     types = [to_arrow_type(field.dataType) for field in added]
+    gone = {name.lower() for name in (*added.names, *without)}
+    kept = [c for c in df.columns if c.lower() not in gone]
+    path = value.split(".") if isinstance(value, str) else []
+    in_row = bool(path) and path[0] in kept
+    record = F.struct(*[F.col(f"`{c}`") for c in kept]) if kept else F.struct(F.lit(0).alias("none"))
+    apart = [] if in_row else [(F.col(value) if path else value).alias("value")]
+    rows = df.select(record.alias("record"), *apart)
+    schema = T.StructType().add("record", rows.schema["record"].dataType).add("added", added)
+    df.sparkSession.conf.set(BATCH_SETTING, BATCH_BYTES)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
+            if in_row:
+                batch = pa.RecordBatch.from_arrays([batch["record"], pc.struct_field(batch["record"], path)], ["record", "value"])
             for part in slices(batch, "value"):
                 columns = compute(part["value"] if as_arrow else part["value"].to_pylist())
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, types)]
                 new = pa.StructArray.from_arrays(arrays, added.names)
                 yield pa.RecordBatch.from_arrays([part["record"], new], ["record", "added"])
 
-    kept = [F.col(f"record.`{c}`") for c in df.columns if c not in added.names]
-    return rows.mapInArrow(run, schema).select(*kept, "added.*")
+    return rows.mapInArrow(run, schema).select(*[F.col(f"record.`{c}`") for c in kept], "added.*")
 
 
 def list_array(lists: Sequence[np.ndarray], kind: pa.DataType) -> pa.Array:

@@ -138,7 +138,7 @@ def add_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_
         coder = shared_coder(ranks.value)
         return lambda texts: [list_array([np.array(coder.encode(text or ""), np.int32) for text in texts], pa.int32())]
 
-    return add_columns(docs, F.col(text_col), f"`{ids_col}` array<int>", make)
+    return add_columns(docs, text_col, f"`{ids_col}` array<int>", make)
 
 
 def add_decoded(coded: DataFrame, ranks_path: str, ids_col: str = "token_ids", bytes_col: str = "decoded") -> DataFrame:

@@ -96,7 +96,7 @@ def with_seeds(texts: DataFrame, text_col: str, wanted: np.ndarray | None = None
 
         return compute
 
-    return add_columns(texts, F.col(text_col), "words array<long>, seeds array<long>, places array<int>", make)
+    return add_columns(texts, text_col, "words array<long>, seeds array<long>, places array<int>", make)
 
 
 def seed_filter(seeds: DataFrame) -> np.ndarray:

@@ -36,6 +36,7 @@ def ngrams(text: str) -> np.ndarray:
     codes = np.frombuffer(f" {text.lower()} ".encode("utf-32-le", "surrogatepass"), np.uint32)
     letter = LETTERS[codes]
     codes = np.where(letter, codes, 32)[letter | np.append(True, letter[:-1])].astype(np.uint64)
+    codes = np.pad(codes, (0, max(N - len(codes), 0)), constant_values=32)  # a single letter has an n-gram, too
     grams = codes[: max(len(codes) - N + 1, 0)].copy()
     for k in range(1, N):
         grams = grams * np.uint64(0x110000 + 3) + codes[k : len(codes) - N + 1 + k]
@@ -118,7 +119,7 @@ def add_language(docs: DataFrame, filters: LanguageFilters, text_col: str = "tex
     def make():
         return lambda texts: list(zip(*map(shared.value.predict, texts)))
 
-    return add_columns(docs, F.col(text_col), "lang_pred string, score double", make)
+    return add_columns(docs, text_col, "lang_pred string, score double", make)
 
 
 def run_language(spark: SparkSession, root: str) -> DataFrame:

@@ -114,7 +114,7 @@ def drop_repeated_lines(
         F.filter("lines", lambda line: ~F.array_contains("gone", key_hash(line_key(line))))
     )
     found = found.withColumn("left", left)
-    passed = [F.array_join("left", "\n").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    passed = [F.array_join("left", "\n").alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     n_lines = F.size("lines").cast("long")
     return found.select(*passed, n_lines.alias("n_lines"), (n_lines - F.size("left")).alias("n_dropped"))
 

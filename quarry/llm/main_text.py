@@ -156,7 +156,7 @@ def add_main_text(pages: DataFrame, scores: dict[str, float], html_col: str = "h
     def make():
         return lambda pages: [[main_text(html, scores) for html in pages]]
 
-    return add_columns(pages, F.col(html_col), f"`{text_col}` string", make)
+    return add_columns(pages, html_col, f"`{text_col}` string", make)
 
 
 def run_main_text(spark: SparkSession, root: str) -> DataFrame:

@@ -76,7 +76,7 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, size: int) -> DataFr
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"), *text_key(text_col))
     fields = f"n_shingles long, {SET[0]} long, {SET[1]} long, sketch array<long>, bands array<long>"
-    return add_columns(rows, F.col("text"), fields, make).drop("text")
+    return add_columns(rows, "text", fields, make, without=["text"])
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame, docs: DataFrame, id_col: str, text_col: str, size: int, percent: int) -> DataFrame:

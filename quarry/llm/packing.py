@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.batches import add_columns, list_array, slices
+from quarry.llm.batches import list_array, slices
 from quarry.llm.byte_pairs import SPLIT, BytePairs, read_ranks
 from quarry.session import work_path
 from quarry.sources.tables import read_table
@@ -33,7 +33,7 @@ END = 1  # the id that closes every document
 END_OF_TEXT = "<|endoftext|>"
 SENTENCE, ELSEWHERE = 4, 16  # penalties of a cut, in tokens of padding
 STRIDE = 32  # longest way between two places where a cut is allowed
-BLOCK = 1 << 19  # tokens that are planned together
+BLOCK = 1 << 18  # tokens that are planned together
 
 SENTENCE_END = re.compile(rb"""[.!?]["')\]]*$""")
 
@@ -41,21 +41,21 @@ SENTENCE_END = re.compile(rb"""[.!?]["')\]]*$""")
 class Coder:
     """Encodes texts by a byte-pair rank file and knows where sentences end. ``END_OF_TEXT`` in a text is one token."""
 
-    def __init__(self, ranks: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
+    def __init__(self, file: bytes):
+        self.slow = lru_cache(1)(lambda: BytePairs(file))
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file.splitlines())}
         self.coder = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
         tokens = [*sorted(ranks, key=ranks.get), END_OF_TEXT.encode()]
         self.closes = np.array([SENTENCE_END.search(token) is not None for token in tokens])
         self.space = np.array([token[:1].isspace() for token in tokens])
         self.new_line = np.array([token[:1] == b"\n" for token in tokens])
-        self.slow = BytePairs(b"".join(b"%b %d\n" % (base64.b64encode(token), rank) for token, rank in ranks.items()))
 
     def tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a text, and the places in them where a sentence or line ends."""
         try:
             ids = self.coder.encode_to_numpy(text, allowed_special="all")
         except ValueError:  # hundreds of thousands of spaces in a row exceed its pattern matcher
-            parts = [[*self.slow.encode(part), self.coder.max_token_value] for part in text.split(END_OF_TEXT)]
+            parts = [[*self.slow().encode(part), self.coder.max_token_value] for part in text.split(END_OF_TEXT)]
             ids = np.array(sum(parts, [])[:-1], np.uint32)
         before, after = ids[:-1], ids[1:]
         return ids, 1 + np.flatnonzero(self.closes[before] & self.space[after] | self.new_line[after])
@@ -136,7 +136,7 @@ class Packer:
         starts = starts[starts < stop]
         lengths = np.diff(np.append(starts, stop))
         doc, sequence = (np.searchsorted(s, starts, "right") - 1 for s in (doc_starts, cuts))
-        stream = np.concatenate(ids)
+        pieces = np.split(np.concatenate(ids)[:stop].astype("<i4"), starts[1:])
         rest = int(np.searchsorted(doc_ends, stop, "right"))
         self.docs = [
             (doc_ids[k], ids[k][cut:], sentence_ends[k][sentence_ends[k] > cut] - cut, skipped[k] + cut, doc_tokens[k])
@@ -152,7 +152,8 @@ class Packer:
             "doc_tokens": np.array(doc_tokens)[doc],
             "sequence_id": first + sequence,
             "offset": starts - cuts[sequence],
-            "ids": list_array(np.split(stream[:stop], starts[1:]), pa.int32()),
+            "ids_crc32": np.array([crc32(piece) for piece in pieces], np.int64),
+            "ids": list_array(pieces, pa.int32()),
         }
 
 
@@ -162,9 +163,10 @@ def pack_documents(
     """Write the pieces of all documents to ``path`` and return them.
 
     A piece is a run of tokens of one document in one window: doc_id, start (tokens of the document
-    before it), length, doc_tokens, sequence_id, offset (tokens of the window before it) and ids. Documents
-    stay in the order of their ids, also where they share one; ``part_bytes`` of text go to a task. A null
-    or empty text is only the closing id. No documents give no pieces. Other columns are left out.
+    before it), length, doc_tokens, sequence_id, offset (tokens of the window before it), ids, and ids_crc32, the
+    checksum of their little-endian 32-bit form. Documents stay in the order of their ids, also where they
+    share one; ``part_bytes`` of text go to a task. A null or empty text is only the closing id. No documents
+    give no pieces. Other columns are left out.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(spark, ranks_path))
@@ -173,7 +175,7 @@ def pack_documents(
     rows = rows.withColumn("row", F.monotonically_increasing_id())  # parts equal rows from each other
     rows = rows.repartitionByRange(parts, "doc_id", "row").sortWithinPartitions("doc_id", "row").select("doc_id", "text")
     schema = T.StructType([rows.schema["doc_id"]])
-    for name in ("start", "length", "doc_tokens", "sequence_id", "offset"):
+    for name in ("start", "length", "doc_tokens", "sequence_id", "offset", "ids_crc32"):
         schema.add(name, "long")
     schema.add("ids", T.ArrayType(T.IntegerType()))
 
@@ -198,16 +200,6 @@ def pack_documents(
     return spark.read.schema(schema).parquet(path)
 
 
-def add_ids_crc32(pieces: DataFrame, ids_col: str = "ids") -> DataFrame:
-    """Replace the ids by the CRC-32 of their little-endian 32-bit form, ``ids_crc32``."""
-
-    def checksums(lists: pa.Array) -> list:
-        ids = lists.flatten().to_numpy(zero_copy_only=False).astype("<u4")
-        return [[crc32(part) for part in np.split(ids, np.cumsum(lists.value_lengths())[:-1])] if len(lists) else []]
-
-    return add_columns(pieces, F.col(ids_col), "ids_crc32 long", lambda: checksums, as_arrow=True).drop(ids_col)
-
-
 def english_ranks() -> str:
     """The English vocabulary in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
@@ -216,5 +208,5 @@ def english_ranks() -> str:
 def run_packing(spark: SparkSession, root: str) -> DataFrame:
     """All documents in windows of 2048 tokens."""
     docs = read_table(spark, root, "documents", ["doc_id", "text"])
-    pieces = add_ids_crc32(pack_documents(docs, work_path(spark, "packed"), english_ranks()))
+    pieces = pack_documents(docs, work_path(spark, "packed"), english_ranks())
     return pieces.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

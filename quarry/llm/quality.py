@@ -195,7 +195,7 @@ def add_quality(
         return lambda texts: list(zip(*((*base_counts(text or ""), *shared.value.distances(text or "")) for text in texts)))
 
     fields = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, class_distance double, word_distance double"
-    counted = add_columns(docs, F.col(text_col), fields, make)
+    counted = add_columns(docs, text_col, fields, make)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     strange = ((F.col("word_chars") >= min_class_chars) & (F.col("class_distance") > max_class_distance)) | (
         (F.col("n_words") >= min_words) & (F.col("word_distance") > max_word_distance)

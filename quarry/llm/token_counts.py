@@ -77,7 +77,7 @@ def add_token_counts(docs: DataFrame, ranks_path: str, text_col: str = "text", c
         counter = shared_counter(ranks.value)
         return lambda texts: [counter.count(texts)]
 
-    return add_columns(docs, F.col(text_col), f"`{count_col}` long", make)
+    return add_columns(docs, text_col, f"`{count_col}` long", make)
 
 
 def run_token_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -218,7 +218,7 @@ def add_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
         known: dict[str, float] = {}
         return lambda texts: [shared.value.scores(texts, known)]
 
-    return add_columns(docs, F.col(text_col), "score double", make)
+    return add_columns(docs, text_col, "score double", make)
 
 
 def run_toxicity(spark: SparkSession, root: str) -> DataFrame:

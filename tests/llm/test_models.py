@@ -118,3 +118,10 @@ def test_copies_of_a_row_spread_over_the_buckets(spark, scratch_dir):
     assert copies.total() == 1000 and len(copies) > 8 and max(copies.values()) < 200
     assert sorted(runs[0].collect()) == sorted(runs[1].collect())
     assert sorted(runs[0].select("record.*").collect()) == sorted(docs.collect())
+
+
+def test_one_letter_has_a_language():
+    filters = language.LanguageFilters.fit({"en": ["a fine day and a good one"] * 3, "fr": ["un beau jour à la mer"] * 3})
+    assert filters.predict("a")[0] == filters.predict("1 a")[0] == "en"
+    assert filters.predict("à")[0] == "fr"
+    assert [filters.predict(text) for text in (None, "", "1 2 3")] == [("und", 0.0)] * 3
