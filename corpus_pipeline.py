@@ -19,14 +19,23 @@ from quarry.sources.tables import read_table
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity model, learned from the labelled ones among them, finds clean."""
+    """Documents that the toxicity model, learned from the labelled ones among them, finds clean.
+
+    Null and empty texts are clean.
+    """
     model = train_toxicity(docs, read_table(spark, root, "labels", ["doc_id", "toxic"]))
-    return add_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return add_toxicity(docs.select(F.struct("*").alias("row")), model, "row.text").where("score < 0.5").select("row.*")
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents, without the long lines that many of them share."""
-    return drop_repeated_lines(docs).select(*docs.columns).withColumn("n_chars", F.length("text").cast("long"))
+    """All documents, without the long lines that many of them share; ``n_chars`` follows if there is one.
+
+    A null text becomes empty.
+    """
+    others = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    left = drop_repeated_lines(docs.select("doc_id", "text", F.struct(F.lit(0).alias("none"), *others).alias("others")))
+    own = {"doc_id": F.col("doc_id"), "text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return left.select(*[own.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
