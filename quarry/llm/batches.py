@@ -63,6 +63,7 @@ def add_columns(df: DataFrame, value: Column | str, fields: str, make: Callable[
                 arrays = [c if isinstance(c, pa.Array) else pa.array(c, kind) for c, kind in zip(columns, types)]
                 new = pa.StructArray.from_arrays(arrays, added.names)
                 yield pa.RecordBatch.from_arrays([part["record"], new], ["record", "added"])
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema).select(*[F.col(f"record.`{c}`") for c in kept], "added.*")
 

@@ -113,12 +113,6 @@ class BytePairs:
         return tuple(self.ranks[piece[i:end]] for i, end in enumerate(ends) if end)
 
 
-@lru_cache(1)
-def shared_coder(ranks: bytes) -> BytePairs:
-    """One coder for all tasks of a worker process, which then share the pieces it knows."""
-    return BytePairs(ranks)
-
-
 def read_ranks(spark: SparkSession, path: str) -> bytes:
     """The vocabulary file, a megabyte or so, by any path that Spark reads or a path on this machine."""
     if os.path.exists(path):
@@ -135,7 +129,7 @@ def add_token_ids(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(docs.sparkSession, ranks_path))
 
     def make():
-        coder = shared_coder(ranks.value)
+        coder = BytePairs(ranks.value)  # goes with the task, as workers stay for other jobs
         return lambda texts: [list_array([np.array(coder.encode(text or ""), np.int32) for text in texts], pa.int32())]
 
     return add_columns(docs, text_col, f"`{ids_col}` array<int>", make)
@@ -146,7 +140,7 @@ def add_decoded(coded: DataFrame, ranks_path: str, ids_col: str = "token_ids", b
     ranks = coded.sparkSession.sparkContext.broadcast(read_ranks(coded.sparkSession, ranks_path))
 
     def make():
-        coder = shared_coder(ranks.value)
+        coder = BytePairs(ranks.value)  # goes with the task, as workers stay for other jobs
         return lambda lists: [coder.decode_lists(lists)]
 
     return add_columns(coded, F.col(ids_col), f"`{bytes_col}` binary", make, as_arrow=True)
