@@ -18,7 +18,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def other(ranks):
-    known = byte_pairs.shared_coder(ranks).ranks
+    known = byte_pairs.BytePairs(ranks).ranks
     return tiktoken.Encoding("other", pat_str=byte_pairs.SPLIT, mergeable_ranks=known, special_tokens={})
 
 
