@@ -17,13 +17,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, StringIndexer, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import IndexToString, SQLTransformer, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import TIME_TEXT_PATTERN, category_key, micros_between, parse_time_text, truncate_time
-from quarry.operators.asof import AsOfSource, asof_join, next_time, previous_time, running_sum
+from quarry.operators.asof import AsOfSource, asof_join, forward_fill, next_time, previous_time, running_sum
 from quarry.operators.relational import drop_incomplete
 from quarry.session import work_path
 from quarry.sources import read_table, require_paths
@@ -109,7 +110,41 @@ def consolidate(ab: DataFrame, c: DataFrame, d: DataFrame, modes: DataFrame, buc
         AsOfSource(with_time(c, "date_c"), "date_c", ["value_c"], prefer=["value_c"]),
         AsOfSource(with_time(modes, "debut_prog_mode"), "debut_prog_mode", ["programme", "mode"], prefer=["programme", "mode"]),
     ]
-    return asof_join(readings, sources, by=["machine_id"], left_time="date_ab", bucket_hours=bucket_hours).select(*CONSOLIDATED_COLUMNS)
+    times = with_time(ab.select("machine_id", "date_ab"), "date_ab")
+    joined = asof_join(readings, sources, by=["machine_id"], left_time="date_ab", bucket_hours=bucket_hours, left_times=times)
+    return joined.select(*CONSOLIDATED_COLUMNS)
+
+
+def by_second(df: DataFrame, time_col: str, *values: F.Column) -> DataFrame:
+    """machine_id, the whole second of each row with a good time, and ``values``."""
+    return with_time(df, time_col).select("machine_id", truncate_time(time_col, "second").alias("second"), *values)
+
+
+def align_by_second(ab: DataFrame, c: DataFrame, d: DataFrame, modes: DataFrame, work: str, bucket_hours: int = 1) -> DataFrame:
+    """One timeline of all four sources per machine, gaps filled with the last known values.
+
+    Every A/B reading is a row, and so is every second in which a machine has another row but no
+    reading. ``value_d``, ``value_c``, ``programme`` and ``mode`` are each filled on their own. All rows of
+    a second are first reduced to one that holds its readings, stored below ``work``, so that every source
+    is read once and the filling window orders seconds instead of readings.
+    """
+    reading = F.struct("date_ab", "value_a", "value_b")
+    readings = latest_readings(ab).select("machine_id", truncate_time("date_ab", "second").alias("second"), reading.alias("reading"))
+    rows = readings
+    for other in (
+        by_second(d, "date_d", F.col("value_d")),
+        by_second(c, "date_c", F.col("value_c")),
+        by_second(modes, "debut_prog_mode", F.struct("programme", "mode").alias("change")),
+    ):
+        rows = rows.unionByName(other, allowMissingColumns=True)
+    seconds = rows.groupBy("machine_id", "second").agg(
+        F.collect_list("reading").alias("readings"),
+        *[F.max(v).alias(v) for v in ("value_d", "value_c", "change")],
+    )
+    filled = ["value_d", "value_c", "programme", "mode"]
+    seconds.select("machine_id", "second", "readings", "value_d", "value_c", "change.*").write.mode("overwrite").parquet(work)
+    timeline = forward_fill(ab.sparkSession.read.parquet(work), filled, "second", by=["machine_id"], bucket_hours=bucket_hours)
+    return timeline.select("*", F.explode_outer("readings").alias("reading")).select("machine_id", "second", "reading.*", *filled)
 
 
 def clean(consolidated: DataFrame) -> DataFrame:
@@ -155,11 +190,57 @@ def features(clean_rows: DataFrame, model: PipelineModel | None = None) -> tuple
     return out, model
 
 
+def mode_recogniser(trees: int = 20, depth: int = 8, seed: int = 2020) -> Pipeline:
+    """A random forest from the four scaled channels to the programme-mode, its name under ``predicted``."""
+    forest = RandomForestClassifier(featuresCol="scaled", labelCol="target", numTrees=trees, maxDepth=depth, seed=seed)
+    return Pipeline(stages=[VectorAssembler(inputCols=[f"scaled_{ch}" for ch in "abcd"], outputCol="scaled"), forest])
+
+
+def with_split(rows: DataFrame, seed: int = 2020, share: int = 5) -> DataFrame:
+    """Add ``split``: one row in ``share`` is 'valid', by a hash of the seed, machine and time only."""
+    held_out = F.pmod(F.xxhash64(F.lit(seed), "machine_id", "date_ab"), F.lit(share)) == 0
+    return rows.withColumn("split", F.when(held_out, "valid").otherwise("train"))
+
+
+def recognise_modes(feature_rows: DataFrame, seed: int = 2020) -> tuple[DataFrame, PipelineModel | None]:
+    """Label every feature row with the programme-mode that its channels look like, and return the model.
+
+    The forest learns from the 'train' rows only; if there are none, from all. It knows at most the
+    categories of these rows. With a single one nothing is fitted: every row gets it, and the model is a
+    pipeline that names it. No rows give no rows and no model.
+    """
+    rows = with_split(feature_rows, seed)
+    train = rows.where("split = 'train'")
+    train = rows if train.isEmpty() else train
+    names = [r.prog_mode for r in train.groupBy("prog_mode").count().orderBy(F.desc("count"), "prog_mode").collect()]  # some dozens
+    columns = ["machine_id", "date_ab", "prog_mode", "split", "predicted"]
+    if not names:
+        return rows.withColumn("predicted", F.col("prog_mode")).select(columns), None
+    to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=names)
+    if len(names) == 1:
+        model = PipelineModel([SQLTransformer(statement="SELECT *, 0D AS prediction FROM __THIS__"), to_name])
+    else:
+        index = F.array_position(F.array(*map(F.lit, names)), F.col("prog_mode")) - 1
+        fitted = mode_recogniser(seed=seed).fit(train.withColumn("target", index.cast("double")))
+        model = PipelineModel([*fitted.stages, to_name])
+    return model.transform(rows).select(columns), model
+
+
+def write_recognised_modes(feature_rows: DataFrame, dest: str) -> DataFrame:
+    """Save the fitted model to ``dest/model`` and the labelled rows to ``dest/rows``, overwriting."""
+    labelled, model = recognise_modes(feature_rows)
+    if model is not None:
+        model.write().overwrite().save(f"{dest}/model")
+    labelled.write.mode("overwrite").parquet(f"{dest}/rows")
+    return feature_rows.sparkSession.read.parquet(f"{dest}/rows")
+
+
 def readings_by_mode(ab: DataFrame, modes: DataFrame, bucket_hours: int = 1) -> DataFrame:
     """Readings count and mean A, B per (machine, programme, mode) active at each reading."""
     readings = latest_readings(ab).drop("received_at")
     src = AsOfSource(with_time(modes, "debut_prog_mode"), "debut_prog_mode", ["programme", "mode"], prefer=["programme", "mode"])
-    attributed = asof_join(readings, [src], by=["machine_id"], left_time="date_ab", bucket_hours=bucket_hours)
+    times = with_time(ab.select("machine_id", "date_ab"), "date_ab")
+    attributed = asof_join(readings, [src], by=["machine_id"], left_time="date_ab", bucket_hours=bucket_hours, left_times=times)
     return mode_stats(attributed)
 
 
@@ -327,6 +408,17 @@ def write_consolidated(spark: SparkSession, sources: Mapping[str, str], dest: st
     return spark.read.parquet(dest)
 
 
+def write_aligned(spark: SparkSession, sources: Mapping[str, str], dest: str) -> DataFrame:
+    """Align the four source tables by second and write ``dest``, overwriting; fails if a source is missing."""
+    require_paths(spark, [sources[n] for n in SENSOR_TABLES])
+    read = {n: spark.read.parquet(sources[n]) for n in SENSOR_TABLES}
+    aligned = align_by_second(
+        read["vibration_ab"], read["vibration_c"], read["vibration_d"], read["programme_modes"], work_path(spark, "seconds")
+    )
+    aligned.write.mode("overwrite").parquet(dest)
+    return spark.read.parquet(dest)
+
+
 def write_clean(spark: SparkSession, consolidated_path: str, dest: str) -> DataFrame:
     clean(spark.read.parquet(consolidated_path)).write.mode("overwrite").parquet(dest)
     return spark.read.parquet(dest)
@@ -367,6 +459,16 @@ def run_consolidate_sensors(spark: SparkSession, root: str, dest: str | None = N
     return write_consolidated(spark, _sources(root), dest or work_path(spark, "consolidated"))
 
 
+def run_align_sensors(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    return write_aligned(spark, _sources(root), dest or work_path(spark, "aligned"))
+
+
+def run_recognise_mode(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Features of the sensor tables below ``root``, and the mode that a forest recognises in each row."""
+    out = out or work_path(spark, "recognise_mode")
+    return write_recognised_modes(run_sensor_features(spark, root, f"{out}/features"), f"{out}/recognised")
+
+
 def run_clean_sensors(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     out = out or work_path(spark, "clean_sensors")
     write_consolidated(spark, _sources(root), f"{out}/consolidated")
@@ -469,6 +571,27 @@ SELECT rdc.*, m.debut_prog_mode, m.programme, m.mode
 FROM rdc ASOF LEFT JOIN m ON rdc.machine_id = m.machine_id AND rdc.date_ab >= m.debut_prog_mode
 """
 
+ALIGN_SENSORS_SQL = f"""
+WITH r AS (SELECT machine_id, date_trunc('second', date_ab) AS second, date_ab, value_a, value_b FROM ({READINGS_SQL})),
+d AS (SELECT machine_id, date_trunc('second', {_ts('date_d')}) AS second, max(value_d) AS value_d
+      FROM vibration_d WHERE {_ts('date_d')} IS NOT NULL GROUP BY ALL),
+c AS (SELECT machine_id, date_trunc('second', {_ts('date_c')}) AS second, max(value_c) AS value_c
+      FROM vibration_c WHERE {_ts('date_c')} IS NOT NULL GROUP BY ALL),
+typed AS (SELECT machine_id, date_trunc('second', {_ts('debut_prog_mode')}) AS second, programme, mode
+          FROM programme_modes WHERE {_ts('debut_prog_mode')} IS NOT NULL),
+m AS (SELECT * FROM typed QUALIFY row_number() OVER (PARTITION BY machine_id, second
+                                                     ORDER BY programme DESC NULLS LAST, mode DESC NULLS LAST) = 1),
+seconds AS (SELECT machine_id, second FROM r UNION SELECT machine_id, second FROM d
+            UNION SELECT machine_id, second FROM c UNION SELECT machine_id, second FROM m),
+filled AS (
+  SELECT machine_id, second, last_value(value_d IGNORE NULLS) OVER w AS value_d, last_value(value_c IGNORE NULLS) OVER w AS value_c,
+         last_value(programme IGNORE NULLS) OVER w AS programme, last_value(mode IGNORE NULLS) OVER w AS mode
+  FROM seconds LEFT JOIN d USING (machine_id, second) LEFT JOIN c USING (machine_id, second) LEFT JOIN m USING (machine_id, second)
+  WINDOW w AS (PARTITION BY machine_id ORDER BY second ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT machine_id, second, date_ab, value_a, value_b, value_d, value_c, programme, mode
+FROM filled LEFT JOIN r USING (machine_id, second)
+"""
+
 CLEAN_SENSORS_SQL = f"""
 SELECT * FROM ({CONSOLIDATE_SENSORS_SQL})
 WHERE machine_id IS NOT NULL AND date_ab IS NOT NULL AND value_a IS NOT NULL AND NOT isnan(value_a)

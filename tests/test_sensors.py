@@ -9,6 +9,7 @@ from tests.oracle import assert_matches_sql
 
 CASES = [
     (sensors.run_consolidate_sensors, sensors.CONSOLIDATE_SENSORS_SQL),
+    (sensors.run_align_sensors, sensors.ALIGN_SENSORS_SQL),
     (sensors.run_clean_sensors, sensors.CLEAN_SENSORS_SQL),
     (sensors.run_sensor_features, sensors.SENSOR_FEATURES_SQL),
     (sensors.run_readings_by_mode, sensors.READINGS_BY_MODE_SQL),
@@ -132,3 +133,58 @@ def test_sessions_across_bucket_edges(spark):
 def test_mode_transitions_match_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_matches_sql(sensors.run_mode_transition_counts(spark, root), sensors.MODE_TRANSITION_COUNTS_SQL, root)
+
+
+def test_values_expire_by_tolerance_also_across_buckets(spark):
+    times = [dt.timedelta(minutes=m) for m in (0, 50, 70, 90, 91, 300)]
+    left = spark.createDataFrame([(1, _t(0) + t) for t in times], "m long, t timestamp_ntz")
+    right = spark.createDataFrame([(1, _t(0) + dt.timedelta(minutes=30), "a"), (1, _t(1) + dt.timedelta(minutes=290), "b")], "m long, rt timestamp_ntz, v string")
+    for hours in (1, 240):
+        sources = [AsOfSource(right, "rt", ["v"], tolerance_seconds=3600)]
+        got = asof_join(left, sources, by=["m"], left_time="t", bucket_hours=hours).orderBy("t").collect()
+        assert [(r.v, r.rt is None) for r in got] == [(None, True), ("a", False), ("a", False), ("a", False), (None, True), ("b", False)]
+
+
+def test_alignment_keeps_unmatched_rows_and_fills_each_column_alone(spark, scratch_dir):
+    def text(hours, rest):
+        return f"2021-03-01 {hours:02d}:{rest}"
+
+    ab = spark.createDataFrame([(1, text(3, "00:00.200"), 1.0, None, _t(0)), (1, text(3, "00:00.700"), 2.0, 2.0, _t(0)), (2, "not a time", 9.0, 9.0, _t(0))],
+                               "machine_id long, date_ab string, value_a double, value_b double, received_at timestamp_ntz")
+    d = spark.createDataFrame([(1, text(0, "00:05"), 5.0), (1, text(3, "00:00"), None), (1, text(7, "00:00"), float("nan"))], "machine_id long, date_d string, value_d double")
+    c = spark.createDataFrame([(1, text(3, "00:00"), 7.0)], "machine_id long, date_c string, value_c double")
+    modes = spark.createDataFrame([(1, text(1, "00:00"), "1", None), (1, text(2, "00:00"), None, "12")], "machine_id long, debut_prog_mode string, programme string, mode string")
+    got = sensors.align_by_second(ab, c, d, modes, f"{scratch_dir}/seconds").orderBy("second", "date_ab").collect()
+    assert [(r.second.hour, r.value_a, r.value_d, r.value_c, r.programme, r["mode"]) for r in got[:-1]] == [
+        (0, None, 5.0, None, None, None),
+        (1, None, 5.0, None, "1", None),
+        (2, None, 5.0, None, "1", "12"),
+        (3, 1.0, 5.0, 7.0, "1", "12"),
+        (3, 2.0, 5.0, 7.0, "1", "12"),
+    ]
+    assert got[-1].value_d != got[-1].value_d and got[-1].value_c == 7.0
+
+
+def test_modes_are_recognised_on_held_out_rows(spark, data_dir, scratch_dir):
+    found = sensors.run_recognise_mode(spark, f"{data_dir}/sf0.01", scratch_dir)
+    held_out = found.where("split = 'valid'")
+    n = held_out.count()
+    right = held_out.where("predicted = prog_mode").count()
+    most = held_out.groupBy("prog_mode").count().agg(F.max("count")).first()[0]
+    assert n >= 1000 and right >= most - 0.05 * n
+    assert abs(n / found.count() - 0.2) < 0.02 and found.where("predicted IS NULL").count() == 0
+
+
+def test_recognising_distinct_few_or_no_modes(spark, scratch_dir):
+    rows = [(i, _t(i % 60), float(i % 3), 0.0, 0.0, 1.0, f"{i % 3}_1") for i in range(600)]
+    schema = "machine_id long, date_ab timestamp_ntz, scaled_a double, scaled_b double, scaled_c double, scaled_d double, prog_mode string"
+    features = spark.createDataFrame(rows, schema)
+    found = sensors.write_recognised_modes(features, scratch_dir)
+    assert found.where("predicted <> prog_mode").count() == 0
+    again, _ = sensors.recognise_modes(features.repartition(7))
+    assert sorted(again.select("machine_id", "split").collect()) == sorted(found.select("machine_id", "split").collect())
+    single = sensors.write_recognised_modes(features.where("prog_mode = '1_1'"), scratch_dir)
+    assert single.count() == 200 and single.where("predicted <> '1_1'").count() == 0
+    one_row = sensors.write_recognised_modes(features.limit(1), scratch_dir)
+    assert [r.predicted for r in one_row.collect()] == ["0_1"]
+    assert sensors.write_recognised_modes(features.limit(0), scratch_dir).collect() == []
