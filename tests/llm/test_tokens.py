@@ -10,6 +10,9 @@ from hypothesis import strategies as st
 from quarry.llm import byte_pairs, token_counts
 
 
+coder_of = lru_cache(1)(byte_pairs.BytePairs)
+
+
 @pytest.fixture(scope="module")
 def ranks():
     with open(byte_pairs.multilingual_ranks(), "rb") as file:
@@ -25,14 +28,14 @@ def other(ranks):
 @settings(max_examples=300, deadline=None)
 @given(text=st.text(max_size=80) | st.text("abcdeé 'st01\n中", max_size=200))
 def test_encoding_equals_another_encoder_and_decodes_to_the_text(ranks, other, text):
-    coder = byte_pairs.shared_coder(ranks)
+    coder = coder_of(ranks)
     assert coder.encode(text) == other.encode_ordinary(text)
     assert coder.decode(coder.encode(text)) == text.encode()
 
 
 @pytest.mark.parametrize("text", ["a" * 5001, "ab" * 3000, " " * 4000 + "x", "é" * 999, "abcab" * 700, "<|endoftext|>"])
 def test_long_pieces(ranks, other, text):
-    assert byte_pairs.shared_coder(ranks).encode(text) == other.encode_ordinary(text)
+    assert coder_of(ranks).encode(text) == other.encode_ordinary(text)
 
 
 def test_token_counts_equal_a_search_over_all_splits(ranks):
@@ -51,7 +54,7 @@ def test_token_counts_equal_a_search_over_all_splits(ranks):
 
 
 def test_lists_of_ids_decode_like_single_ones(ranks):
-    coder = byte_pairs.shared_coder(ranks)
+    coder = coder_of(ranks)
     lists = pa.array([[1], coder.encode("héllo wörld"), None, [], coder.encode("x  y\n")], pa.list_(pa.int32()))[1:]
     assert coder.decode_lists(lists).to_pylist() == ["héllo wörld".encode(), b"", b"", b"x  y\n"]
     assert coder.decode_lists(lists[:0]).to_pylist() == []
