@@ -122,12 +122,21 @@ def _pad(ids: Column, max_length: int) -> tuple[Column, Column]:
     )
 
 
+def kept_words(first: Column, second: Column, room: int) -> tuple[Column, Column]:
+    """Lengths left of two word lists after the longer one (of equals the second) has lost its last
+    word until both fit into ``room``."""
+    a = F.least(first, F.greatest(F.lit(room) - F.least(second, F.lit(room // 2)), F.lit(0)))
+    return a, F.least(second, F.lit(room) - a)
+
+
 def encode_texts(
     df: DataFrame,
     first: str,
     second: str | None = None,
     max_length: int = 100,
     tokens: Callable[[str], Column] = hashed_tokens,
+    start_id: int = START_ID,
+    sep_id: int = SEP_ID,
 ) -> DataFrame:
     """Add input_ids, attention_mask and token_type_ids of exactly ``max_length`` entries.
 
@@ -136,16 +145,13 @@ def encode_texts(
     shorter ones are padded with 0 and a 0 mask.
     """
     a = tokens(first)
-    start, sep = F.array(F.lit(START_ID)), F.array(F.lit(SEP_ID))
+    start, sep = F.array(F.lit(start_id)), F.array(F.lit(sep_id))
     if second is None:
         ids = F.concat(start, F.slice(a, 1, max_length - 2), sep)
         types = F.array_repeat(F.lit(0), F.size(ids))
     else:
         b = tokens(second)
-        room = max_length - 3
-        la, lb = F.size(a), F.size(b)
-        a_len = F.least(la, F.greatest(F.lit(room) - F.least(lb, F.lit(room // 2)), F.lit(0)))
-        b_len = F.least(lb, F.lit(room) - a_len)
+        a_len, b_len = kept_words(F.size(a), F.size(b), max_length - 3)
         head = F.concat(start, F.slice(a, F.lit(1), a_len), sep)
         tail = F.concat(F.slice(b, F.lit(1), b_len), sep)
         ids = F.concat(head, tail)
