@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -82,3 +84,16 @@ def test_approx_quantiles_within_rank_window(spark, data_dir):
 def test_daily_quartiles_match_sql(spark, data_dir, folder):
     root = f"{data_dir}/{folder}"
     assert_matches_sql(channels.run_channel_daily_quartiles(spark, root), channels.CHANNEL_DAILY_QUARTILES_SQL, root)
+
+
+def test_selected_quantiles_equal_sorted_ones(spark):
+    sizes = [1, 2, 3, 199, 200, 201, 9_999, 10_000, 60_000]
+    pick = np.random.default_rng(4)
+    groups = {n: np.round(pick.normal(size=n) * 10 ** pick.integers(0, 4), 2) for n in sizes} | {100_000: np.full(100_000, 2.5)}
+    frames = [pd.DataFrame({"g": n, "v": values}) for n, values in groups.items()]
+    values = spark.createDataFrame(pd.concat(frames)).repartition(6)
+    probs = {"least": 0.0, "low": 0.001, "q1": 0.25, "median": 0.5, "high": 0.9999, "most": 1.0}
+    found = {row.g: row for row in order_statistics(values, ["g"], "v", probs).collect()}
+    assert set(found) == set(groups)
+    for n, row in found.items():
+        assert row.n == n and np.allclose(row[2:], np.quantile(groups[n], list(probs.values())), atol=1e-9)
