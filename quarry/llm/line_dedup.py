@@ -101,11 +101,10 @@ def drop_repeated_lines(
     for n in range(batches):
         runs.add(lines.where(F.col("batch") == n))
 
-    # Of the lines in frequent runs, all go but those of the last holder.
+    # Of the lines in frequent runs, all go but those of the last holder. An inner join can be split for a hot line.
     frequent = runs.frequent(min_docs)
     same = [F.col(f"l.{h}") == F.col(f"r.{h}") for h in HASH]
-    repeated = lines.alias("l").join(frequent.alias("r").hint("merge"), same, "left_semi")
-    gone = repeated.alias("l").join(frequent.alias("r").hint("merge"), [*same, F.col("l.id") >= F.col("r.last_id")], "left_anti")
+    gone = lines.alias("l").join(frequent.alias("r").hint("merge"), [*same, F.col("l.id") < F.col("r.last_id")]).select("l.*")
     gone = gone.groupBy("id").agg(F.collect_list(F.struct(*HASH)).alias("gone"))
 
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"))
