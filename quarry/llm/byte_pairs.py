@@ -27,7 +27,7 @@ from quarry.sources.tables import read_table
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_BYTES = 4
 SHORT_BYTES = 24  # pieces up to here have halves that recur in other pieces
-CACHED_PIECES = 250_000
+CACHED_PIECES = 120_000
 
 
 class BytePairs:
@@ -39,9 +39,9 @@ class BytePairs:
         self.by_rank = pa.array(map(self.tokens.get, range(max(self.tokens, default=-1) + 1)), pa.binary())
         self.pieces = regex.compile(split).findall
         self.known: dict[str, tuple[int, ...]] = {}
-        self.short = lru_cache(150_000)(self._halves)
+        self.short = lru_cache(80_000)(self._halves)
         self.merged = lru_cache(50_000)(self._merge)  # leaves and windows recur in many pieces
-        self.stable = lru_cache(100_000)(self._stable)
+        self.stable = lru_cache(60_000)(self._stable)
 
     def encode(self, text: str) -> list[int]:
         known, pieces = self.known, self.pieces(text)
