@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 SLICE_UNITS = 2 << 20
 # Python and the JVM each hold a few batches for every task.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # From the values of some rows (a list with None for null, or an Arrow array) to one sequence per new column.
 Compute = Callable[[list | pa.Array], Sequence]
