@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.times import truncate_time
+from quarry.operators.ranking import positions
 
 
 def where_equal(df: DataFrame, **conds) -> DataFrame:
@@ -106,8 +107,8 @@ def distinct_values(df: DataFrame, col: str) -> DataFrame:
 
 
 def first_keys(df: DataFrame, col: str, k: int = 100) -> DataFrame:
-    """The ``k`` smallest distinct values (text order). Bounded: top-k keeps k rows per partition."""
-    return df.select(col).distinct().orderBy(col).limit(k)
+    """The ``k`` smallest distinct values, without NULL. Bounded: top-k keeps k rows per partition."""
+    return df.select(col).dropna().distinct().orderBy(col).limit(k)
 
 
 def head(df: DataFrame, n: int, order: Sequence[str]) -> DataFrame:
@@ -123,9 +124,13 @@ def slice_rows(df: DataFrame, order: Sequence[str], start: int, stop: int) -> Da
     return df.orderBy(*order).offset(start).limit(max(stop - start, 0))
 
 
-def series_by(df: DataFrame, key: str, t: str, value: str) -> DataFrame:
-    """One row per key with its (t, value) points sorted by t."""
-    return df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(F.col(t).alias("t"), F.col(value).alias("v")))).alias("series"))
+def series_by(df: DataFrame, key: str, t: str, value: str, points: int = 10_000) -> DataFrame:
+    """Each key's (t, value) points sorted by t, in chunks numbered from 0 that hold ``points`` of them at
+    most, so that no row grows with the length of a series."""
+    placed = positions(df.select(key, t, value), [key], [t, value], name="_place")
+    chunk = F.floor(F.col("_place") / F.lit(points)).alias("chunk")
+    series = F.array_sort(F.collect_list(F.struct(F.col(t).alias("t"), F.col(value).alias("v"))))
+    return placed.groupBy(key, chunk).agg(series.alias("series"))
 
 
 def wide_series(df: DataFrame, key: str, t: str, value: str, keys: Sequence) -> DataFrame:

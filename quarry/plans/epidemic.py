@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import ratio
-from quarry.operators.relational import sum_or_zero
+from quarry.operators.relational import sum_or_zero, wide_series
 from quarry.operators.windows import stack_bands
 from quarry.session import work_path
 from quarry.sources import read_table
@@ -63,6 +63,18 @@ def regional_stack_bands(incidence: DataFrame) -> DataFrame:
     return stack_bands(rows, "jour", "num_reg", "incid_rea").select("jour", "num_reg", "nom_reg", "value", "lower", "upper")
 
 
+def regional_rea_wide(panel: DataFrame, incidence: DataFrame) -> DataFrame:
+    """Intensive-care patients of all ages, a row per day and a column per region that ``incidence`` names.
+
+    Columns are in name order. A region without a value on a day has NULL there; days that only unnamed
+    regions report are kept. The names read here are the columns of the result, a few dozen at most.
+    """
+    regions = incidence.select(F.col("num_reg").alias("reg"), "nom_reg").distinct()
+    names = sorted(row["nom_reg"] for row in regions.select("nom_reg").distinct().collect())
+    rows = panel.where(F.col("cl_age90") == ALL_AGES).select("reg", "jour", "rea")
+    return wide_series(rows.join(regions, "reg", "left"), "nom_reg", "jour", "rea", names)
+
+
 def panel_consistency(panel: DataFrame) -> DataFrame:
     """(reg, jour, measure) where the all-ages value differs from the sum of the age-class values.
 
@@ -161,6 +173,12 @@ def run_load_epidemic_panel(spark: SparkSession, root: str, out: str | None = No
 # SQL statements of the same results
 # --------------------------------------------------------------------------------------------
 
+def run_regional_rea_wide(spark: SparkSession, root: str) -> DataFrame:
+    """Intensive-care patients by day, with a column for each named region."""
+    panel = read_table(spark, root, "hospital_by_age", ["reg", "cl_age90", "jour", "rea"])
+    return regional_rea_wide(panel, read_table(spark, root, "regional_incidence", ["num_reg", "nom_reg"]))
+
+
 NATIONAL_DAILY_SQL = """
 WITH d AS (SELECT DISTINCT reg, cl_age90, jour, hosp, rea, dc FROM hospital_by_age WHERE cl_age90 = 0),
 s AS (SELECT jour, CAST(coalesce(sum(hosp), 0) AS BIGINT) AS hosp, CAST(coalesce(sum(rea), 0) AS BIGINT) AS rea,
@@ -185,6 +203,12 @@ SELECT jour, num_reg, nom_reg, value,
 FROM v
 """
 
+REGIONAL_REA_WIDE_SQL = """
+WITH regions AS (SELECT DISTINCT num_reg, nom_reg FROM regional_incidence)
+PIVOT (SELECT jour, nom_reg, rea FROM hospital_by_age LEFT JOIN regions ON num_reg = reg WHERE cl_age90 = 0)
+ON nom_reg USING max(rea) GROUP BY jour
+"""
+
 PANEL_CONSISTENCY_SQL = """
 WITH d AS (SELECT DISTINCT reg, cl_age90, jour, hosp, rea, dc FROM hospital_by_age),
 long AS (

@@ -7,6 +7,7 @@ CASES = [
     (epidemic.run_national_daily, epidemic.NATIONAL_DAILY_SQL),
     (epidemic.run_regional_daily, epidemic.REGIONAL_DAILY_SQL),
     (epidemic.run_regional_stack_bands, epidemic.REGIONAL_STACK_BANDS_SQL),
+    (epidemic.run_regional_rea_wide, epidemic.REGIONAL_REA_WIDE_SQL),
     (epidemic.run_panel_consistency, epidemic.PANEL_CONSISTENCY_SQL),
     (epidemic.run_load_epidemic_panel, epidemic.LOAD_EPIDEMIC_PANEL_SQL),
 ]

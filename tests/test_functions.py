@@ -57,7 +57,7 @@ def test_relational_helpers(spark):
     assert rel.drop_sentinel(df, "s", "no conclusion").count() == 1
     assert [r.n for r in rel.slice_rows(df, ["n"], 1, 3).collect()] == [2, 3]
     assert [r.n for r in rel.head(df, 1, ["n"]).collect()] == [1] and [r.n for r in rel.tail(df, 1, ["n"]).collect()] == [3]
-    assert [r.code for r in rel.first_keys(df, "code", 2).collect()] == [None, "01B"]
+    assert [r.code for r in rel.first_keys(df, "code", 2).collect()] == ["01B", "90A"]
     assert rel.distinct_values(df, "fac").count() == 3
     assert rel.count_by(df, ["fac"], ["m"]).filter("fac = 'y'").first().m == 1
     series = rel.series_by(spark.createDataFrame([("r", 2, 5), ("r", 1, 4)], "k string, t int, v int"), "k", "t", "v").first()

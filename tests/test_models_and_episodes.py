@@ -1,10 +1,13 @@
 import datetime as dt
 import math
+from functools import cache
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions import argmax, softmax, unwrap_dict_value
 from quarry.plans import episodes, prices, scores, translations
+from tests.oracle import assert_matches_sql
 
 
 def test_band_rewards_and_returns(spark):
@@ -40,6 +43,41 @@ def test_prices_sorted_with_changes_and_windows(spark):
     assert q.filter("Date = '2021-01-03'").first().Volume == 1234567.0
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_backtest_matches_sql(spark, data_dir, folder):
+    assert_matches_sql(prices.run_backtest(spark, f"{data_dir}/{folder}"), prices.BACKTEST_SQL, f"{data_dir}/{folder}")
+
+
+def test_backtest_by_hand(spark):
+    # Made-up quotes: closes 2, 2, 2, 2, 2, 3, 6, 3 of one share, and a share with too few.
+    closes = ["2", "2.00", "2", "2", "2", "3", "6", "N/A", "3"]
+    rows = [(1, f"01/{i + 1:02}/2021", c) for i, c in enumerate(closes)] + [(2, "01/01/2021", "1,000")] * 9
+    quotes = spark.createDataFrame([*rows, (1, "02/30/2021", "9"), (1, None, "9")], "share_id long, date string, close string")
+    # The equal fifth close isn't held; 3 and 6 are, as one trade: 6 / 3 * 3 / 6 = 1.
+    assert [(r[:4], round(r.growth, 9), r.keep_growth) for r in prices.backtest(prices.exact_closes(quotes)).collect()] == [((1, 3, 2, 1), 1.0, 1.5)]
+
+
+def test_action_values_follow_their_definition(spark, data_dir):
+    steps = spark.read.parquet(f"{data_dir}/sf0.001/episode_steps.parquet")
+    log = {}
+    for r in {tuple(r) for r in steps.select("episode_id", "step", "state", "action", "reward", "next_state").dropna().collect()}:
+        log.setdefault(r[2], {}).setdefault(r[3], []).append(r[4:])
+
+    @cache
+    def worth(state, left):
+        return max((value(state, action, left) for action in log.get(state, ())), default=0.0) if left else 0.0
+
+    def value(state, action, left):
+        return sum(reward + worth(after, left - 1) for reward, after in log[state][action]) / len(log[state][action])
+
+    got = {(r.state, r.action): r for r in episodes.action_values(steps, horizon=5).collect()}
+    assert set(got) == {(s, a) for s in log for a in log[s]}
+    for (s, a), r in got.items():
+        assert r.steps == len(log[s][a]) and math.isclose(r.value, value(s, a, 5), abs_tol=1e-9)
+        assert r.best == (r.value >= worth(s, 5) - 1e-6)
+    assert episodes.action_values(steps.limit(0)).count() == 0
+
+
 def test_softmax_argmax_and_probabilities(spark):
     df = spark.createDataFrame([(1, [0.4, 0.4, 0.2]), (2, [0.0, float("nan"), 0.1]), (3, [1.0, None, 2.0]), (4, [1.0]), (5, None)], "id long, x array<double>")
     got = {r.id: r for r in scores.score_probabilities(df, "id", "x").collect()}

@@ -47,6 +47,27 @@ def test_windows(spark):
     assert bands == {"x": (0, 3), "y": (3, 4)}
 
 
+def test_trailing_windows_of_a_large_group_are_cut_into_blocks(spark):
+    rows = [(None if i % 3 else "x", i, float(i * i % 17)) for i in range(60)]
+    df = spark.createDataFrame(rows, "k string, t int, v double").repartition(5)
+    want = {}
+    for k in ("x", None):
+        series = [(t, v) for g, t, v in rows if g == k]
+        for i, (t, v) in enumerate(series):
+            want[t] = (v - series[i - 1][1] if i else 0.0, [v for _, v in series[max(i - 3, 0) : i + 1]])
+    for block in (2, 7, 1000):  # also blocks shorter than a window
+        got = trailing_windows(df, "t", ["v"], 4, ["k"], block)
+        assert got.columns == ["k", "t", "v", "v_change", "v_window"] and got.count() == 60
+        assert {r.t: (r.v_change, r.v_window) for r in got.collect()} == want
+
+
+def test_long_series_are_stored_in_chunks(spark):
+    df = spark.range(25).selectExpr("if(id < 20, 'a', 'b') AS k", "100 - id AS t", "id AS v").repartition(4)
+    got = {(r.k, r.chunk): [(p.t, p.v) for p in r.series] for r in rel.series_by(df, "k", "t", "v", points=8).collect()}
+    assert {place: len(points) for place, points in got.items()} == {("a", 0): 8, ("a", 1): 8, ("a", 2): 4, ("b", 0): 5}
+    assert sum((got["a", i] for i in range(3)), []) == [(100 - i, i) for i in range(19, -1, -1)]
+
+
 def test_generic_box_stats(spark):
     df = spark.createDataFrame([(1, v) for v in (1.0, 2.0, 4.0, 7.0, 8.0, 100.0, None, float("nan"))], "g int, x double")
     values = dist.long_values(df, ["x"], by=["g"])
