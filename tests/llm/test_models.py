@@ -1,5 +1,6 @@
 """Held-out accuracy of the learned operators, and exact counts by plainer code."""
 
+import random
 import re
 from collections import Counter
 
@@ -88,7 +89,7 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
 
 def test_main_text_of_a_page_without_a_marked_article(spark, data_dir):
     pages = spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet")
-    scores = main_text.learn_scores(main_text.labelled_pages(pages))
+    scores = main_text.learn_scores(pages)
     assert main_text.main_text(PAGE, scores) == "My title\nFirst link a < b.\nSecond one more\nitem"
     assert main_text.main_text(PAGE, {}) == main_text.main_text(PAGE, scores)
 
@@ -96,6 +97,38 @@ def test_main_text_of_a_page_without_a_marked_article(spark, data_dir):
 def test_best_run():
     assert main_text.best_run([-1, 2, -1, 3, -5, 4, -1]) == (1, 4)
     assert main_text.best_run([-1.0]) == (0, 0) == main_text.best_run([])
+    values = random.Random(3)
+    for n in range(40):
+        scores = [values.randint(-5, 5) for _ in range(n)]
+        start, end = main_text.best_run(scores)
+        assert sum(scores[start:end]) == max(sum(scores[i:j]) for i in range(n + 1) for j in range(i, n + 1))
+
+
+# Made-up pages and their main texts.
+PAGES = {
+    '<nav><a href="/">Home</a></nav><div class="side-by-side"><p>One two.</p><p>Three.</p></div>': "One two.\nThree.",
+    '<section id="related-work"><p>Work of others.</p></section><div class="related-posts">Read on</div>': "Work of others.",
+    "<article><p>In it.</p></article><p>A longer plain paragraph after the article.</p>": "In it.",
+    '<div class="sidebar"><article>Teaser</article></div><article>Own <span class="ad">buy</span> text</article>': "Own text",
+    '<div class="sidebar"><article>Teaser</article></div><p>Own text of the page</p>': "Own text of the page",
+    '<form id="page"><main><header><h1>Title</h1></header>Text</main></form>': "Title\nText",
+    '<article>Text<section class="comments"><article>Reader says a lot more</article></section><p>End</article>': "Text\nEnd",
+    '<article>Text</article><article class="comment">Reader says a lot more</article>': "Text",
+    '<ul><li><a href="/a">A</a><li><a href="/b">B</a></ul><p>Some <b>plain<p>text</b> here': "Some plain\ntext here",
+    "<article></article>": "",
+    "1 < 2 &amp;&nbsp; 3": "1 < 2 & 3",
+}
+
+
+def test_main_text_of_odd_pages(spark, data_dir):
+    scores = main_text.learn_scores(spark.read.parquet(f"{data_dir}/sf0.001/pages.parquet"))
+    assert scores["word"] > 0 > scores[main_text.BESIDE]
+    assert {page: main_text.main_text(page, scores) for page in PAGES} == PAGES
+    assert main_text.main_text(None, scores) == ""
+
+
+def test_scores_are_learned_without_labelled_pages(spark):
+    assert main_text.learn_scores(spark.createDataFrame([("<p>text",), (None,)], "html string")) == {}
 
 
 def test_shards_are_even_gapless_and_repeatable(spark, scratch_dir):
