@@ -45,7 +45,7 @@ def ngrams(text: str) -> np.ndarray:
 
 @dataclass
 class LanguageFilters:
-    """``masks[place]`` has a bit for each language; ``false_rate`` is that of each filter."""
+    """``masks[i, place]`` has a bit for each of 64 languages; ``false_rate`` is that of each filter."""
 
     languages: list[str]
     masks: np.ndarray
@@ -63,38 +63,39 @@ class LanguageFilters:
         The rest are names, passages in other languages and the like.
         """
         languages = sorted(texts)
-        masks = np.zeros(size, np.uint64)
+        masks = np.zeros((-(-len(languages) // 64), size), np.uint64)
         for bit, language in enumerate(languages):
             grams, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *map(ngrams, texts[language])]), return_counts=True)
             order = np.argsort(-counts, kind="stable")
             covered = np.cumsum(counts[order]) - counts[order] < coverage * counts.sum()
             for place in cls.places(grams[order][covered], size):
-                masks[place] |= np.uint64(1 << bit)
-        bits = np.arange(len(languages), dtype=np.uint64)
-        fill = np.array([np.mean((masks >> b) & np.uint64(1)) for b in bits])
+                masks[bit // 64, place] |= np.uint64(1 << bit % 64)
+        fill = np.array([np.mean((masks[bit // 64] >> np.uint64(bit % 64)) & np.uint64(1)) for bit in range(len(languages))])
         return cls(languages, masks, fill ** len(MULTIPLIERS))
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and its share of the text's n-grams, or ``und`` and 0 without letters."""
-        bits = np.arange(len(self.languages), dtype=np.uint64)[:, None]
-        found, total = np.zeros(len(self.languages)), 0
+        bits = np.arange(64, dtype=np.uint64)[:, None]
+        found, total = np.zeros((len(self.masks), 64)), 0
         for start in range(0, len(text or ""), CHUNK):
             grams = ngrams(text[start : start + CHUNK + N - 1])
-            first, *rest = (self.masks[place] for place in self.places(grams, len(self.masks)))
-            for mask in rest:
-                first &= mask
-            values, counts = np.unique(first, return_counts=True)  # few: sets of languages
-            found += ((values >> bits) & np.uint64(1)) @ counts
+            places = self.places(grams, self.masks.shape[1])
+            for i, masks in enumerate(self.masks):
+                first, *rest = (masks[place] for place in places)
+                for mask in rest:
+                    first &= mask
+                values, counts = np.unique(first, return_counts=True)  # few: sets of languages
+                found[i] += ((values >> bits) & np.uint64(1)) @ counts
             total += len(grams)
         if not total or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
-        share = np.clip((found / total - self.false_rate) / (1 - self.false_rate), 0, 1)
+        share = np.clip((found.ravel()[: len(self.languages)] / total - self.false_rate) / (1 - self.false_rate), 0, 1)
         best = int(share.argmax()) if len(share) else 0
         return (self.languages[best], float(share[best])) if len(share) else (UNDETERMINED, 0.0)
 
 
 def fit_language_filters(labelled: DataFrame, per_language: int = 1000, text_col: str = "text", lang_col: str = "lang") -> LanguageFilters:
-    """Learn from at most ``per_language`` different texts of each language (at most 64), chosen by a hash.
+    """Learn from at most ``per_language`` different texts of each language, chosen by a hash.
 
     Copies of a text count once. Rows without a text or language are left out.
     """
@@ -102,10 +103,10 @@ def fit_language_filters(labelled: DataFrame, per_language: int = 1000, text_col
         F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), F.xxhash64(text_col).alias("hash")
     )
     texts: dict[str, list[str]] = {row["lang"]: [] for row in rows.select("lang").distinct().collect()}
-    if len(texts) > 64:
-        raise ValueError(f"{len(texts)} languages; a mask has 64 bits")
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    chosen = rows.select("lang", "hash").distinct().withColumn("rank", rank).where(F.col("rank") <= per_language)
+    chosen = rows.select("lang", "hash").distinct()
+    for group in (["lang", F.pmod("hash", F.lit(1024))], ["lang"]):  # first in parts, as one language may have most texts
+        rank = F.row_number().over(Window.partitionBy(*group).orderBy("hash"))
+        chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language)
     sample = rows.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").select("lang", "text").distinct()
     for row in sample.toLocalIterator():
         texts[row["lang"]].append(row["text"])

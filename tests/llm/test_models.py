@@ -31,6 +31,22 @@ def test_texts_without_letters_have_no_language():
     assert [filters.predict(t) for t in (None, "", "12 + 3\n")] == [("und", 0.0)] * 3
 
 
+def test_filters_equal_plain_sets_for_more_than_64_languages():
+    # Made-up languages, each with words of its own.
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    words = {f"l{i:03}": ["".join(rng.choices(letters, k=6)) for _ in range(20)] for i in range(150)}
+    texts = {lang: [" ".join(rng.choices(known, k=30)) for _ in range(5)] for lang, known in words.items()}
+    filters = language.LanguageFilters.fit(texts, coverage=1.0)
+    sets = {lang: {g for text in known for g in language.ngrams(text).tolist()} for lang, known in texts.items()}
+    for lang, known in words.items():
+        text = " ".join(rng.choices(known, k=30))
+        found, score = filters.predict(text)
+        grams = language.ngrams(text).tolist()
+        shares = {name: sum(g in grams_of for g in grams) / len(grams) for name, grams_of in sets.items()}
+        assert found == lang == max(shares, key=shares.get) and abs(score - shares[lang]) < 0.01
+
+
 def test_toxicity_of_held_out_documents(spark, data_dir):
     labels = spark.read.parquet(f"{data_dir}/sf0.1/labels.parquet").select("doc_id", "toxic")
     found = toxicity.run_toxicity(spark, f"{data_dir}/sf0.1").join(labels, "doc_id").where("held_out")
