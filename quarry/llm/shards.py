@@ -63,8 +63,7 @@ def write_shuffled(docs: DataFrame, path: str, text_col: str = "text", seed: int
         position = pa.array(np.arange(table.num_rows), pa.int64())
         return pa.table({"bucket": table["bucket"], "position": position, "record": table["record"]})
 
-    # As many tasks as buckets, whatever the session's number of partitions is.
-    rows = rows.repartition(max(buckets, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "bucket")
+    rows = rows.repartitionById(buckets, F.col("bucket"))  # a task for each bucket
     record = rows.schema["record"].dataType
     schema = T.StructType().add("bucket", "integer").add("position", "long").add("record", record)
     rows.groupBy("bucket").applyInArrow(shuffle, schema).write.parquet(path)

@@ -160,6 +160,12 @@ def test_shards_are_even_gapless_and_repeatable(spark, scratch_dir):
     assert sum(a < b for a, b in zip(order, order[1:])) in range(420, 580)
 
 
+def test_each_bucket_is_shuffled_by_a_task_of_its_own(spark, scratch_dir):
+    docs = spark.range(2000).selectExpr("id AS doc_id", "repeat('ab', 40) AS text")
+    written = shards.write_shuffled(docs, f"{scratch_dir}/out", bucket_bytes=10_000).groupBy(F.input_file_name()).agg(F.count_distinct("bucket").alias("n"))
+    assert [r.n for r in written.collect()] == [1] * 20
+
+
 def test_copies_of_a_row_spread_over_the_buckets(spark, scratch_dir):
     docs = spark.range(3000).selectExpr("if(id % 3 = 0, 'one text of many copies', concat('text number ', id)) AS text", "id % 3 = 0 AS copy")
     runs = [shards.write_shuffled(d, f"{scratch_dir}/{k}", bucket_bytes=10_000) for k, d in enumerate((docs, docs.repartition(5)))]
