@@ -81,7 +81,7 @@ def assign_shards(docs: DataFrame, path: str, shards: int = 40, text_col: str =
     before = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("bucket", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
     place = F.col("start") + F.col("position")
-    return shuffled.join(starts, "bucket").select(
+    return shuffled.join(F.broadcast(starts), "bucket").select(
         "record", (place % shards).cast("int").alias("shard"), F.floor(place / F.lit(shards)).cast("long").alias("slot")
     )
 

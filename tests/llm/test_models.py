@@ -147,6 +147,17 @@ def test_scores_are_learned_without_labelled_pages(spark):
     assert main_text.learn_scores(spark.createDataFrame([("<p>text",), (None,)], "html string")) == {}
 
 
+def test_dealing_out_moves_no_record_again(spark, scratch_dir):
+    docs = spark.range(500).select(F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 20).alias("text"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the records were many
+    try:
+        plan = shards.assign_shards(docs, f"{scratch_dir}/out", 7, bucket_bytes=9000)._jdf.queryExecution().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_shards_are_even_gapless_and_repeatable(spark, scratch_dir):
     docs = spark.range(1003).selectExpr("id AS doc_id", "repeat('ab', id % 50) AS text")
     runs = [
