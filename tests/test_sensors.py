@@ -188,3 +188,11 @@ def test_recognising_distinct_few_or_no_modes(spark, scratch_dir):
     one_row = sensors.write_recognised_modes(features.limit(1), scratch_dir)
     assert [r.predicted for r in one_row.collect()] == ["0_1"]
     assert sensors.write_recognised_modes(features.limit(0), scratch_dir).collect() == []
+
+
+def test_training_rows_are_bounded_and_all_count(spark):
+    """Twice the rows in the same ranges make no more rows to learn from, only heavier ones."""
+    channels = [F.pmod(F.xxhash64(F.lit(i), "id"), F.lit(3)).cast("double").alias(c) for i, c in enumerate(sensors.SCALED_CHANNELS)]
+    rows = spark.range(4000).select((F.col("id") % 2).cast("double").alias("target"), *channels)
+    once, twice = (sensors.alike_rows(r).agg(F.count("*"), F.sum("weight")).first() for r in (rows, rows.union(rows)))
+    assert tuple(once) == (2 * 3**4, 4000) and tuple(twice) == (2 * 3**4, 8000)
