@@ -169,6 +169,13 @@ def count_tokens(html: str) -> list[tuple[str, int, int]]:
     return [(kind, inside[kind], outside[kind]) for kind in {*inside, *outside}]
 
 
+def labelled_pages(pages: DataFrame, html_col: str = "html") -> DataFrame:
+    """``html`` of the pages that mark exactly one article, and its hash ``h``."""
+    html = F.col(html_col)
+    marked = F.size(F.split(F.lower(html), "<(?:article|main)[ >]")) == 2
+    return pages.where(marked).select(html.alias("html"), F.xxhash64(html).alias("h"))
+
+
 def learn_scores(pages: DataFrame, html_col: str = "html", limit: int = 1000) -> dict[str, float]:
     """Scores from up to ``limit`` different pages that mark exactly one article, chosen by a hash: how
     much likelier each kind of token is inside the article.
@@ -176,9 +183,7 @@ def learn_scores(pages: DataFrame, html_col: str = "html", limit: int = 1000) ->
     Words keep a score above zero, tags and words beside the article one below. Kinds not seen have
     defaults. Pages are counted where they lie; only the sums reach the driver.
     """
-    html = F.col(html_col)
-    marked = F.size(F.split(F.lower(html), "<(?:article|main)[ >]")) == 2
-    rows = pages.where(marked).select(html.alias("html"), F.xxhash64(html).alias("h"))
+    rows = labelled_pages(pages, html_col)
     last = rows.select("h").distinct().orderBy("h").limit(limit).agg(F.max("h")).first()[0]
 
     def make():
